@@ -76,7 +76,10 @@ def publish_jobs(spark: SparkSession, batch: DataFrame, archive_dir: str, stagin
 
     paths = new_rows.select("path").distinct()
     old_dates = archive.join(paths, on="path", how="left_semi").select("job_date")
-    touched = new_rows.select("job_date").unionByName(old_dates).distinct()
+    # The dates are staged too: the archive's files change under the overwrite.
+    staged_dates = f"{staging_root.rstrip('/')}/dates-{uuid.uuid4().hex}"
+    new_rows.select("job_date").unionByName(old_dates).distinct().write.parquet(staged_dates)
+    touched = spark.read.parquet(staged_dates)
     affected = archive.join(touched, on=archive["job_date"].eqNullSafe(touched["job_date"]), how="left_semi")
     merged = affected.join(paths, on="path", how="left_anti").unionByName(new_rows)
 
