@@ -20,7 +20,10 @@ RUN_ID_PATTERN = r"^(\d+)_(\d+)_(\d{10})$"
 # A run-dated job id whose run number may be missing (``id__epoch``).
 RUN_ID_LOOSE_PATTERN = r"^(\d+)_(\d*)_(\d{10})$"
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as a zone-less timestamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def base_name(path: Column) -> Column:
@@ -64,13 +67,13 @@ def job_id_from_name(name: Column) -> Column:
 def epoch_to_text(epoch_seconds: Column) -> Column:
     """Render epoch seconds as ``yyyy-MM-dd HH:mm:ss`` in UTC, zone-free."""
     return F.date_format(
-        F.timestamp_add("SECOND", epoch_seconds, EPOCH_NTZ), "yyyy-MM-dd HH:mm:ss"
+        F.timestamp_add("SECOND", epoch_seconds, epoch_ntz()), "yyyy-MM-dd HH:mm:ss"
     )
 
 
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since 1970-01-01 of a zone-less timestamp, floored."""
-    micros = F.timestamp_diff("MICROSECOND", EPOCH_NTZ, ts)
+    micros = F.timestamp_diff("MICROSECOND", epoch_ntz(), ts)
     return F.floor(micros / F.lit(1_000_000)).cast("bigint")
 
 

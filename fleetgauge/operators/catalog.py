@@ -63,7 +63,7 @@ def latest_file_per_vm(listed: DataFrame) -> DataFrame:
     reduces map-side, so a VM with many files costs no more than one with few.
     """
     newest_first = F.struct(
-        (-F.timestamp_diff("MICROSECOND", P.EPOCH_NTZ, F.col("mtime"))).alias("m"),
+        (-F.timestamp_diff("MICROSECOND", P.epoch_ntz(), F.col("mtime"))).alias("m"),
         F.col("path").alias("p"),
     )
     best = listed.groupBy(P.vm_from_path(F.col("path")).alias("vm_name")).agg(

@@ -25,21 +25,23 @@ CHART_SERIES = [
     ("swap", "used", "GB", "swap_used_gb"),
 ]
 
-_DOC_FIELDS = [
-    ("timestamps", F.col("timestamp")),
-    ("cpu_user", F.col("cpu_user")),
-    ("cpu_system", F.col("cpu_system")),
-    ("cpu_idle", F.col("cpu_idle")),
-    ("cpu_nice", F.col("cpu_nice")),
-    ("mem_used", M.used_gb()),
-    ("mem_free", M.free_gb()),
-    ("mem_cached", M.cached_gb()),
-    ("load1", F.col("load1")),
-    ("load5", F.col("load5")),
-    ("load15", F.col("load15")),
-    ("swap_used", M.swap_used_gb()),
-    ("swap_free", M.swap_free_gb()),
-]
+def _doc_fields() -> list:
+    """(name, expression) of every per-sample array of a chart document."""
+    return [
+        ("timestamps", F.col("timestamp")),
+        ("cpu_user", F.col("cpu_user")),
+        ("cpu_system", F.col("cpu_system")),
+        ("cpu_idle", F.col("cpu_idle")),
+        ("cpu_nice", F.col("cpu_nice")),
+        ("mem_used", M.used_gb()),
+        ("mem_free", M.free_gb()),
+        ("mem_cached", M.cached_gb()),
+        ("load1", F.col("load1")),
+        ("load5", F.col("load5")),
+        ("load15", F.col("load15")),
+        ("swap_used", M.swap_used_gb()),
+        ("swap_free", M.swap_free_gb()),
+    ]
 
 
 def job_documents(samples: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def job_documents(samples: DataFrame) -> DataFrame:
     the sorting work of a long job is spread over many tasks; the final step
     only concatenates a job's chunks.
     """
-    rows = F.struct(F.col("seq"), *[expr.alias(name) for name, expr in _DOC_FIELDS])
+    rows = F.struct(F.col("seq"), *[expr.alias(name) for name, expr in _doc_fields()])
     chunks = samples.groupBy("path", F.floor(F.col("seq") / CHUNK_ROWS).alias("chunk")).agg(
         F.sort_array(F.collect_list(rows)).alias("rows"),
         F.min_by(F.struct("timestamp"), F.col("seq")).alias("first"),

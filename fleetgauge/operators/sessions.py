@@ -219,9 +219,9 @@ def sample_at_interval(readings: DataFrame, seconds: int = 5) -> DataFrame:
     """Per VM and fixed ``seconds`` window (counted from 1970-01-01), the
     earliest reading.  Empty windows are not filled; exact repeats collapse.
     """
-    micros = F.timestamp_diff("MICROSECOND", P.EPOCH_NTZ, F.col("ts"))
+    micros = F.timestamp_diff("MICROSECOND", P.epoch_ntz(), F.col("ts"))
     width = seconds * 1_000_000
-    start = F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(width)), P.EPOCH_NTZ)
+    start = F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(width)), P.epoch_ntz())
     cols = ["ts", "timestamp", *GAUGES]
     best = readings.groupBy("vm_name", start.alias("window_start")).agg(
         F.min_by(F.struct(*cols), F.col("ts")).alias("r")
