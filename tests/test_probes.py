@@ -2,37 +2,10 @@
 
 from __future__ import annotations
 
-from builders import probes, ts
+from builders import SWAP, iostat, probes, ts, vm_stat
 from fleetgauge.operators import probes as Pr
 
 
-def iostat(disks: int, user: int, system: int, idle: int, loads: tuple) -> str:
-    head = "  ".join(f"disk{i}" for i in range(disks)) + "       cpu    load average\n"
-    head += "    " + "  ".join("KB/t  tps  MB/s" for _ in range(disks)) + "  us sy id   1m   5m   15m\n"
-    disk_fields = "  ".join("12.50  10  0.12" for _ in range(disks))
-    earlier = f"  {disk_fields}  1  1 98  {loads[0]:.2f} {loads[1]:.2f} {loads[2]:.2f}\n"
-    last = f"  {disk_fields}  {user} {system} {idle}  {loads[0]:.2f} {loads[1]:.2f} {loads[2]:.2f}\n"
-    return head + earlier + last
-
-
-def vm_stat(free: int, active: int, inactive: int, wired: int, cut: bool = False) -> str:
-    lines = [
-        "Mach Virtual Memory Statistics: (page size of 16384 bytes)",
-        f"Pages free:                        {free}.",
-        f"Pages active:                       {active}.",
-        f"Pages inactive:                     {inactive}.",
-        "Pages speculative:                   11206.",
-        f"Pages wired down:                    {wired}.",
-        "File-backed pages:                  7.",
-    ]
-    if cut:
-        lines = lines[:3]
-    return "\n".join(lines) + "\n"
-
-
-SWAP = "vm.swapusage: total = 2048.00M  used = 512.25M  free = 1535.75M  (encrypted)"
-
-
 def test_three_disk_capture(spark):
     row = (
         "vm-1",
