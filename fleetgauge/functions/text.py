@@ -21,9 +21,12 @@ def non_blank_lines(text: Column) -> Column:
 
 
 def last_non_blank_line(text: Column) -> Column:
-    """The last line with any non-space character; null for null or empty text."""
-    kept = non_blank_lines(text)
-    return F.when(F.size(kept) > 0, F.element_at(kept, -1))
+    """The last line with any non-space character; null for null text or text
+    without one.  Trailing white space is cut, then the text after the last
+    LF is taken: no per-line arrays and no backtracking regex."""
+    trimmed = F.regexp_replace(text, r"\s+$", "")
+    line = F.substring_index(trimmed, "\n", -1)
+    return F.when(line != "", line)
 
 
 def fields(line: Column) -> Column:
@@ -39,15 +42,36 @@ def fields(line: Column) -> Column:
 
 def field(line: Column, position: int) -> Column:
     """The 1-based white-space field ``position`` of ``line``; negative counts
-    from the end.  Null when the line is null or too short."""
-    return F.try_element_at(fields(line), F.lit(position))
+    from the end.  Empty when the line is too short, null when it is null.
+
+    A single anchored regex per field, without building an array.
+    """
+    if position > 0:
+        pattern = r"^\s*(?:\S+\s+){%d}(\S+)" % (position - 1)
+    else:
+        pattern = r"(\S+)(?:\s+\S+){%d}\s*$" % (-position - 1)
+    return F.regexp_extract(line, pattern, 1)
 
 
 def first_line_containing(text: Column, label: str) -> Column:
-    """The first line of ``text`` that contains ``label``; null if none."""
-    return F.get(F.filter(lines(text), lambda line: line.contains(label)), 0)
+    """The first line of ``text`` that contains ``label``; empty if none."""
+    return F.regexp_extract(text, r"(?md)^.*" + _quote_regex(label) + r".*$", 0)
+
+
+def _quote_regex(literal: str) -> str:
+    return "".join("\\" + c if not c.isalnum() and c != " " else c for c in literal)
 
 
 def quote_count(line: Column) -> Column:
     """How many double-quote characters a line holds."""
     return F.length(line) - F.length(F.regexp_replace(line, '"', ""))
+
+
+# A line with an odd number of double quotes: multiline mode with LF as the
+# only line end (as lines are split), scanned in linear time.
+ODD_QUOTE_LINE = r'(?md)^[^"\n]*(?:"[^"\n]*"[^"\n]*)*"[^"\n]*$'
+
+
+def has_odd_quote_line(text: Column) -> Column:
+    """Whether any line of ``text`` has an odd number of ``"``."""
+    return F.coalesce(text.rlike(ODD_QUOTE_LINE), F.lit(False))

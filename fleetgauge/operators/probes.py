@@ -24,7 +24,6 @@ from fleetgauge.functions.text import (
     fields,
     first_line_containing,
     last_non_blank_line,
-    lines,
 )
 from fleetgauge.functions.timefmt import fractional_seconds_between
 
@@ -160,10 +159,6 @@ def distinct_probes(probes: DataFrame) -> DataFrame:
     return probes.drop("received_ts").dropDuplicates()
 
 
-def _has_line_with(text_lines: Column, needle: str) -> Column:
-    return F.coalesce(F.exists(text_lines, lambda line: line.contains(needle)), F.lit(False))
-
-
 def probe_parse_quality(probes: DataFrame) -> DataFrame:
     """Per VM, captured outputs that are missing, truncated or misaligned.
 
@@ -173,8 +168,7 @@ def probe_parse_quality(probes: DataFrame) -> DataFrame:
     rows = distinct_probes(probes)
     last = last_non_blank_line(F.col("iostat_text"))
     labels = [lab for lab, _ in VM_STAT_LABELS.values()]
-    vm_lines = lines(F.col("vm_stat_text"))
-    has_label = [_has_line_with(vm_lines, lab + ":") for lab in labels]
+    has_label = [F.coalesce(F.col("vm_stat_text").contains(lab + ":"), F.lit(False)) for lab in labels]
     short_vm_stat = ~has_label[0] | ~has_label[1] | ~has_label[2] | ~has_label[3]
     load_numbers = F.regexp_count(
         F.coalesce(F.col("loadavg_text"), F.lit("")), F.lit(r"[+-]?(\d+\.?\d*|\.\d+)")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import lenient_number
 from fleetgauge.functions.paths import is_listed, vm_from_path
-from fleetgauge.functions.text import lines, non_blank_lines, quote_count
+from fleetgauge.functions.text import has_odd_quote_line, non_blank_lines
 from fleetgauge.schema import CSV_COLUMNS, GAUGES
 
 TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
@@ -50,10 +50,7 @@ def parse_files(job_files: DataFrame) -> DataFrame:
         F.when(F.size(kept) > 1, F.slice(kept, 2, F.size(kept) - 1))
         .otherwise(F.array().cast("array<string>"))
         .alias("data_lines"),
-        F.coalesce(
-            F.exists(lines(F.col("body")), lambda line: quote_count(line) % 2 == 1),
-            F.lit(False),
-        ).alias("bad_quote"),
+        has_odd_quote_line(F.col("body")).alias("bad_quote"),
     )
 
 
@@ -78,15 +75,18 @@ def scan_samples(job_files: DataFrame) -> DataFrame:
         "path",
         F.col("seq").cast("bigint").alias("seq"),
         vm_from_path(F.col("path")).alias("vm_name"),
-        _csv_fields(F.col("line")).alias("_fields"),
+        F.split(F.col("line"), ",").alias("_fields"),
         *[f"_p_{c}" for c in CSV_COLUMNS],
     )
+    # Only the 13 selected fields are unquoted, not every field of the line.
     return cells.select(
         "path",
         "seq",
         "vm_name",
         *[
-            F.when(F.col(f"_p_{c}") >= 0, F.get(F.col("_fields"), F.col(f"_p_{c}"))).alias(c)
+            F.when(
+                F.col(f"_p_{c}") >= 0, _unquote(F.get(F.col("_fields"), F.col(f"_p_{c}")))
+            ).alias(c)
             for c in CSV_COLUMNS
         ],
     )

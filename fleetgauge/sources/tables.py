@@ -10,11 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("probes", "polls", "job_files", "archive_samples", "completions", "requests")
 
+# Tables whose rows carry raw text that is expensive to parse.
+TEXT_TABLES = ("probes", "job_files")
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer splits than cores.
+
+    Raw capture text costs far more to parse than to move, so a table stored
+    in a few large row groups is dealt round-robin across the cluster first.
+    A table already in many splits (the normal case at scale) is left as is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read the Parquet table ``name`` from ``folder``; text tables are
+    spread for parsing (see :func:`spread`)."""
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if name in TEXT_TABLES else df
