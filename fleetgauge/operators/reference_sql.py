@@ -221,7 +221,7 @@ summary AS (
          any_value(vm_name) AS vm_name,
          coalesce(max(CASE WHEN seq = 0 THEN timestamp END), '') || ' GMT' AS job_start,
          CAST(count(*) AS BIGINT) AS n_samples,
-         arg_max(elapsed_s, seq) AS duration_s,
+         arg_max_null(elapsed_s, seq) AS duration_s,
          round(max(memory_used_mb / 1024 + memory_free_mb / 1024 + memory_cached_mb / 1024), 2) AS memory_total_gb,
          max(memory_used_mb / 1024) AS peak_used_gb,
          max(CASE WHEN NOT {SUSPECT} THEN cpu_user END) AS peak_cpu_user,
@@ -279,7 +279,7 @@ SWAP_ACTIVITY_SQL = (
     + """
 SELECT path, any_value(vm_name) AS vm_name,
        CAST(count(*) FILTER (WHERE swap_used_mb > 0) AS BIGINT) AS n_swapping,
-       CAST(arg_min(elapsed_s, seq) FILTER (WHERE swap_used_mb > 0) AS BIGINT) AS first_swap_s,
+       CAST(arg_min_null(elapsed_s, seq) FILTER (WHERE swap_used_mb > 0) AS BIGINT) AS first_swap_s,
        max(swap_used_mb / 1024) AS peak_swap_gb
 FROM labelled GROUP BY path
 HAVING count(*) FILTER (WHERE swap_used_mb > 0) > 0"""
