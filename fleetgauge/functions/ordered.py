@@ -57,7 +57,8 @@ def with_previous(
     for v in values:
         local = local.withColumn(prefix + v, F.lag(F.col(v)).over(w))
 
-    last_of_bucket = staged.groupBy(*part).agg(
+    # Summarise the windowed rows: they are already partitioned by the bucket.
+    last_of_bucket = local.groupBy(*part).agg(
         F.max_by(F.struct(*[F.col(v) for v in values]), _order_struct(order)).alias("_last")
     )
     wb = Window.partitionBy(*keys).orderBy(_BUCKET)
@@ -121,7 +122,7 @@ def rank_within(
     staged = df.withColumn(_BUCKET, bucket)
     w = Window.partitionBy(*part).orderBy(*order)
     local = staged.withColumn("_local", F.row_number().over(w) - 1)
-    counts = staged.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+    counts = local.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
     wb = (
         Window.partitionBy(*keys)
         .orderBy(_BUCKET)
@@ -155,7 +156,7 @@ def carry_forward(
     )
     local = staged.withColumn(out, F.last(F.col(value), ignorenulls=True).over(w))
 
-    last_of_bucket = staged.groupBy(*part).agg(
+    last_of_bucket = local.groupBy(*part).agg(
         F.max_by(F.col(value), F.when(F.col(value).isNotNull(), _order_struct(order))).alias(
             "_last"
         )

@@ -18,14 +18,24 @@ from fleetgauge.operators import measures as M
 from fleetgauge.schema import DEFAULT_CORES, GAUGES
 
 
-def job_summary(samples: DataFrame) -> DataFrame:
-    """One row per job: start, length and the peaks of CPU, memory, load and swap.
-
-    ``path, vm_name, job_start, n_samples, duration_s, memory_total_gb,
-    peak_used_gb, peak_cpu_user, peak_load1, peak_swap_gb``.  Duration is the
-    last row's elapsed time; CPU peaks leave out rows whose CPU columns hold
-    load averages.
-    """
+SUMMARY_COLUMNS = [
+    "path",
+    "vm_name",
+    "job_start",
+    "n_samples",
+    "duration_s",
+    "memory_total_gb",
+    "peak_used_gb",
+    "peak_cpu_user",
+    "peak_load1",
+    "peak_swap_gb",
+]
+
+
+def _job_rows(samples: DataFrame, cores: int = DEFAULT_CORES) -> DataFrame:
+    """Every per-job figure in one grouped pass (partial aggregation per task):
+    the summary columns plus ``day`` (date of the seq-0 ts), ``swapped`` and
+    ``saturated``."""
     agg = samples.groupBy("path").agg(
         F.min_by(F.struct("timestamp", "ts"), F.col("seq")).alias("first"),
         F.max_by(F.col("ts"), F.col("seq")).alias("last_ts"),
@@ -35,6 +45,8 @@ def job_summary(samples: DataFrame) -> DataFrame:
         F.max(F.when(~M.is_suspect_cpu(), F.col("cpu_user"))).alias("peak_cpu_user"),
         F.max("load1").alias("peak_load1"),
         F.max(M.swap_used_gb()).alias("peak_swap_gb"),
+        F.bool_or(F.col("swap_used_mb") > 0).alias("swapped"),
+        F.bool_or(F.col("load1") >= cores).alias("saturated"),
     )
     return agg.select(
         "path",
@@ -47,9 +59,23 @@ def job_summary(samples: DataFrame) -> DataFrame:
         "peak_cpu_user",
         "peak_load1",
         "peak_swap_gb",
+        F.to_date(F.col("first.ts")).alias("day"),
+        "swapped",
+        "saturated",
     )
 
 
+def job_summary(samples: DataFrame) -> DataFrame:
+    """One row per job: start, length and the peaks of CPU, memory, load and swap.
+
+    ``path, vm_name, job_start, n_samples, duration_s, memory_total_gb,
+    peak_used_gb, peak_cpu_user, peak_load1, peak_swap_gb``.  Duration is the
+    last row's elapsed time; CPU peaks leave out rows whose CPU columns hold
+    load averages.
+    """
+    return _job_rows(samples).select(*SUMMARY_COLUMNS)
+
+
 def cpu_hotspots(samples: DataFrame, user_pct: float = 80.0, system_pct: float = 30.0) -> DataFrame:
     """Per job, how many samples were compute-heavy, kernel-heavy or suspect.
 
@@ -175,12 +201,7 @@ def jobs_by_day(samples: DataFrame, cores: int = DEFAULT_CORES) -> DataFrame:
     """Job summaries with ``day`` (date of the seq-0 row's ts) and two flags:
     ``swapped`` (any sample with swap in use) and ``saturated`` (any sample
     with load1 at or above ``cores``).  Jobs whose first ts is null are left out."""
-    flags = samples.groupBy("path").agg(
-        F.to_date(F.min_by(F.col("ts"), F.col("seq"))).alias("day"),
-        F.bool_or(F.col("swap_used_mb") > 0).alias("swapped"),
-        F.bool_or(F.col("load1") >= cores).alias("saturated"),
-    )
-    return job_summary(samples).join(flags, on="path").where(F.col("day").isNotNull())
+    return _job_rows(samples, cores).where(F.col("day").isNotNull())
 
 
 def daily_fleet_usage(samples: DataFrame, cores: int = DEFAULT_CORES) -> DataFrame:

@@ -146,11 +146,26 @@ def assemble_readings(probes: DataFrame, corrected: bool = False) -> DataFrame:
     """One 13-column reading per probe row, timestamped to the whole second.
 
     ``vm_name, ts, timestamp`` and the 12 gauges.  Repeated probe rows give
-    repeated readings; use :func:`distinct_probes` first to drop them.
+    repeated readings; :func:`distinct_readings` gives one per distinct capture.
     """
     return probes.select("vm_name", "ts", *reading_columns(corrected))
 
 
+def capture_key() -> Column:
+    """A 64-bit identity of a probe capture: every captured column except the
+    arrival time.  Deduplicating on ``(vm_name, ts, key)`` after parsing
+    shuffles a few numbers per row instead of the raw tool output."""
+    return F.xxhash64(
+        "vm_name", "ts", "iostat_text", "vm_stat_text", "loadavg_text", "swap_text", "page_size"
+    )
+
+
+def distinct_readings(probes: DataFrame, corrected: bool = False) -> DataFrame:
+    """One reading per distinct probe capture (repeated deliveries count once)."""
+    keyed = probes.select("vm_name", "ts", capture_key().alias("_key"), *reading_columns(corrected))
+    return keyed.dropDuplicates(["vm_name", "ts", "_key"]).drop("_key")
+
+
 def distinct_probes(probes: DataFrame) -> DataFrame:
     """Probe rows with exact repeats (same capture delivered twice) dropped.
 
@@ -165,7 +180,6 @@ def probe_parse_quality(probes: DataFrame) -> DataFrame:
     ``n_misaligned`` counts iostat lines that do not have the 15 fields of a
     three-disk layout, where fixed positions read the wrong values.
     """
-    rows = distinct_probes(probes)
     last = last_non_blank_line(F.col("iostat_text"))
     labels = [lab for lab, _ in VM_STAT_LABELS.values()]
     has_label = [F.coalesce(F.col("vm_stat_text").contains(lab + ":"), F.lit(False)) for lab in labels]
@@ -173,15 +187,23 @@ def probe_parse_quality(probes: DataFrame) -> DataFrame:
     load_numbers = F.regexp_count(
         F.coalesce(F.col("loadavg_text"), F.lit("")), F.lit(r"[+-]?(\d+\.?\d*|\.\d+)")
     )
+    flags = probes.select(
+        "vm_name",
+        "ts",
+        capture_key().alias("_key"),
+        last.isNull().alias("no_iostat"),
+        (last.isNotNull() & (F.size(fields(last)) != 15)).alias("misaligned"),
+        short_vm_stat.alias("short_vm_stat"),
+        (load_numbers < 3).alias("no_load"),
+        (F.col("swap_text").isNull() | ~F.col("swap_text").contains("used = ")).alias("no_swap"),
+    )
+    rows = flags.dropDuplicates(["vm_name", "ts", "_key"])
     return rows.groupBy("vm_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-        F.count_if(last.isNull()).cast("bigint").alias("n_no_iostat"),
-        F.count_if(last.isNotNull() & (F.size(fields(last)) != 15)).cast("bigint").alias("n_misaligned"),
-        F.count_if(short_vm_stat).cast("bigint").alias("n_short_vm_stat"),
-        F.count_if(load_numbers < 3).cast("bigint").alias("n_no_load"),
-        F.count_if(
-            F.col("swap_text").isNull() | ~F.col("swap_text").contains("used = ")
-        ).cast("bigint").alias("n_no_swap"),
+        *[
+            F.count_if(c).cast("bigint").alias(f"n_{c}")
+            for c in ("no_iostat", "misaligned", "short_vm_stat", "no_load", "no_swap")
+        ],
     )
 
 

@@ -17,12 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import paths as P
-from fleetgauge.functions.ordered import (
-    carry_forward,
-    day_bucket,
-    rank_within,
-    with_previous,
-)
+from fleetgauge.functions.ordered import carry_forward, day_bucket, rank_within
 from fleetgauge.schema import GAUGES
 
 START, STOP = "start", "stop"
@@ -34,16 +29,59 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
 
 
 def _polls_with_edges(polls: DataFrame) -> DataFrame:
-    """Distinct polls plus ``edge``: ``start``, ``stop`` or null.
-
-    The state before a VM's first poll is idle.
+    """Distinct polls plus ``edge`` (``start``, ``stop`` or null) and
+    ``active_before`` (the VM's active polls strictly before this one), and
+    ``vm_active`` (all of the VM's active polls).
+
+    One window pass per (VM, day) gives each poll its predecessor within the
+    day and a running count of active polls; a per-(VM, day) summary, built
+    from the windowed rows so it needs no second shuffle of the polls, carries
+    the last state and the count across days.  The state before a VM's first
+    poll is idle.
     """
-    paired = with_previous(distinct_polls(polls), ["vm_name"], ["ts"], day_bucket("ts"), ["active"])
-    before = F.coalesce(F.col("prev_active"), F.lit(False))
+    day = "_day"
+    d = distinct_polls(polls).withColumn(day, day_bucket("ts"))
+    active = F.col("active").cast("int")
+    w = Window.partitionBy("vm_name", day).orderBy("ts")
+    local = d.select(
+        "*",
+        F.lag("active").over(w).alias("_prev"),
+        F.lag(F.lit(True)).over(w).isNull().alias("_first"),
+        F.coalesce(
+            F.sum(active).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_before_in_day"),
+    )
+    per_day = local.groupBy("vm_name", day).agg(
+        F.max_by(F.col("active"), F.col("ts")).alias("_last_active"),
+        F.sum(active).alias("_n_active"),
+    )
+    wd = Window.partitionBy("vm_name").orderBy(day)
+    carried = per_day.select(
+        "vm_name",
+        day,
+        F.lag("_last_active").over(wd).alias("_carry_active"),
+        F.coalesce(
+            F.sum("_n_active").over(wd.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_before_day"),
+        F.sum("_n_active").over(Window.partitionBy("vm_name")).alias("vm_active"),
+    )
+    joined = local.join(carried, on=["vm_name", day], how="left")
+    before = F.coalesce(
+        F.when(F.col("_first"), F.col("_carry_active")).otherwise(F.col("_prev")), F.lit(False)
+    )
     edge = F.when(F.col("active") & ~before, F.lit(START)).when(
         ~F.col("active") & before, F.lit(STOP)
     )
-    return paired.withColumn("edge", edge).drop("prev_active", "has_prev")
+    return joined.select(
+        "vm_name",
+        "ts",
+        "active",
+        "run_id",
+        "run_number",
+        edge.alias("edge"),
+        (F.col("_before_in_day") + F.col("_before_day")).cast("bigint").alias("active_before"),
+        F.col("vm_active").cast("bigint").alias("vm_active"),
+    )
 
 
 def activity_edges(polls: DataFrame) -> DataFrame:
@@ -62,39 +100,26 @@ def job_sessions(polls: DataFrame) -> DataFrame:
     unbroken run of active polls; ``end_ts`` is the first idle poll after it
     (null while open); ``n_polls`` counts its active polls; run id and number
     are those of the opening poll.
+
+    Edges alternate start, stop per VM, so a start's end is the next edge;
+    edges are two rows per job, far fewer than the polls.  Every poll between
+    a start and its stop is active, so ``n_polls`` is the difference of the
+    running active counts at the two edges (or the VM's total for an open job).
     """
-    marked = _polls_with_edges(polls)
-    edges = marked.where(F.col("edge").isNotNull()).select(
-        "vm_name", "ts", "edge", "run_id", "run_number"
-    )
-    # Edges alternate start/stop per VM, so a start's end is the next edge.
-    # A VM has two edges per job, far fewer rows than its polls.
+    edges = _polls_with_edges(polls).where(F.col("edge").isNotNull())
     w = Window.partitionBy("vm_name").orderBy("ts")
-    bounds = (
-        edges.withColumn("next_ts", F.lead("ts").over(w))
-        .where(F.col("edge") == START)
-        .select(
-            "vm_name",
-            F.col("ts").alias("start_ts"),
-            F.col("next_ts").alias("end_ts"),
-            "run_id",
-            "run_number",
-        )
-    )
-    started = marked.withColumn("start_mark", F.when(F.col("edge") == START, F.col("ts")))
-    owned = carry_forward(
-        started, ["vm_name"], ["ts"], day_bucket("ts"), "start_mark", "start_ts"
-    )
-    counts = (
-        owned.where(F.col("active") & F.col("start_ts").isNotNull())
-        .groupBy("vm_name", "start_ts")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("n_polls"))
+    paired = edges.select(
+        "*",
+        F.lead("ts").over(w).alias("end_ts"),
+        F.lead("active_before").over(w).alias("end_before"),
     )
-    return bounds.join(counts, on=["vm_name", "start_ts"], how="left").select(
+    return paired.where(F.col("edge") == START).select(
         "vm_name",
-        "start_ts",
+        F.col("ts").alias("start_ts"),
         "end_ts",
-        F.coalesce(F.col("n_polls"), F.lit(0).cast("bigint")).alias("n_polls"),
+        (F.coalesce(F.col("end_before"), F.col("vm_active")) - F.col("active_before"))
+        .cast("bigint")
+        .alias("n_polls"),
         "run_id",
         "run_number",
     )

@@ -21,7 +21,7 @@ from fleetgauge.operators import requests as R
 from fleetgauge.operators import sessions as S
 from fleetgauge.operators.profiles import job_anomaly_scores as _anomaly_scores
 from fleetgauge.operators.profiles import job_profile_clusters as _profile_clusters
-from fleetgauge.session import use_utc
+from fleetgauge.session import run_dir, use_utc
 from fleetgauge.sources.files import listed_files
 from fleetgauge.sources.samples import coerce_samples as _coerce
 from fleetgauge.sources.samples import samples_from_files
@@ -35,18 +35,36 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    Plans that read parsed rows in several branches (a self-join on the row
+    before, a join with each job's first row, a carried-forward summary)
+    would otherwise parse the raw text once per branch; staging also cuts
+    the lineage, so a lost executor only recomputes from the staged table."""
+    out = run_dir(spark, name)
+    df.write.mode("overwrite").parquet(out)
+    return spark.read.schema(df.schema).parquet(out)
+
+
 def samples(spark: SparkSession, folder: str) -> DataFrame:
     """Typed samples of every listed capture file in ``job_files``."""
     return samples_from_files(_t(spark, folder, "job_files"))
 
 
+def samples_once(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`samples`, parsed once and staged for plans that read them twice."""
+    return staged(spark, samples(spark, folder), "samples")
+
+
 def listed(spark: SparkSession, folder: str) -> DataFrame:
     return listed_files(_t(spark, folder, "job_files"))
 
 
 def readings(spark: SparkSession, folder: str, corrected: bool = False) -> DataFrame:
-    """Readings of the distinct probe captures."""
-    return Pr.assemble_readings(Pr.distinct_probes(_t(spark, folder, "probes")), corrected)
+    """Readings of the distinct probe captures, parsed once and staged (the
+    assignment plans read them in several branches)."""
+    return staged(spark, Pr.distinct_readings(_t(spark, folder, "probes"), corrected), "readings")
 
 
 def sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +150,7 @@ def job_first_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def elapsed_time(spark: SparkSession, folder: str) -> DataFrame:
-    return M.elapsed_time(samples(spark, folder))
+    return M.elapsed_time(samples_once(spark, folder))
 
 
 def job_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,11 +162,11 @@ def job_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chart_series(spark: SparkSession, folder: str) -> DataFrame:
-    return Doc.chart_series(samples(spark, folder))
+    return Doc.chart_series(samples_once(spark, folder))
 
 
 def memory_stack(spark: SparkSession, folder: str) -> DataFrame:
-    return Doc.memory_stack(samples(spark, folder))
+    return Doc.memory_stack(samples_once(spark, folder))
 
 
 # Diagnostics -----------------------------------------------------------------
@@ -163,15 +181,15 @@ def cpu_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def memory_pressure(spark: SparkSession, folder: str) -> DataFrame:
-    return D.memory_pressure(samples(spark, folder))
+    return D.memory_pressure(samples_once(spark, folder))
 
 
 def load_saturation(spark: SparkSession, folder: str) -> DataFrame:
-    return D.load_saturation(samples(spark, folder))
+    return D.load_saturation(samples_once(spark, folder))
 
 
 def swap_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return D.swap_activity(samples(spark, folder))
+    return D.swap_activity(samples_once(spark, folder))
 
 
 def cpu_layout_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,7 +197,7 @@ def cpu_layout_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_gap_report(spark: SparkSession, folder: str) -> DataFrame:
-    return D.sample_gap_report(samples(spark, folder))
+    return D.sample_gap_report(samples_once(spark, folder))
 
 
 def job_start_mismatch(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,7 +327,7 @@ def reconcile_sessions_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def capture_roundtrip_check(spark: SparkSession, folder: str) -> DataFrame:
     captured = S.assign_readings_to_jobs(readings(spark, folder), sessions(spark, folder))
-    return D.capture_roundtrip_check(captured, samples(spark, folder))
+    return D.capture_roundtrip_check(captured, samples_once(spark, folder))
 
 
 # Requests --------------------------------------------------------------------
