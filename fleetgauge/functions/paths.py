@@ -59,6 +59,14 @@ def vm_from_path(path: Column) -> Column:
     )
 
 
+def vm_pool(vm_name: Column) -> Column:
+    """The pool a VM belongs to: its name without the last ``-`` part
+    (``ci-m4p14-3fa09c21`` is in ``ci-m4p14``).  A name without ``-`` is
+    its own pool."""
+    prefix = F.regexp_extract(vm_name, r"^(.+)-[^-]*$", 1)
+    return F.when(prefix == "", vm_name).otherwise(prefix)
+
+
 def job_id_from_name(name: Column) -> Column:
     """The job id of a file name: no final ``.csv``, no leading ``monitoring-``."""
     return F.regexp_replace(F.regexp_replace(name, r"\.csv$", ""), r"^monitoring-", "")

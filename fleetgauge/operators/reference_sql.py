@@ -572,6 +572,58 @@ GROUP BY 1, 2"""
 )
 
 # Query name -> reference SQL, for every query that SQL can state.
+# A VM's pool: its name without the last '-' part, or the whole name.
+_POOL = "coalesce(nullif(regexp_extract(vm_name, '^(.+)-[^-]*$', 1), ''), vm_name)"
+
+JOB_MEMORY_HEADROOM_SQL = (
+    SAMPLES_PREFIX
+    + f""",
+per_job AS (
+  SELECT path, any_value(vm_name) AS vm_name,
+         max(memory_used_mb / 1024 + memory_free_mb / 1024 + memory_cached_mb / 1024) AS total_gb,
+         max(memory_used_mb / 1024) AS peak_used_gb
+  FROM samples GROUP BY path
+),
+measured AS (
+  SELECT {_POOL} AS pool, total_gb, peak_used_gb / total_gb AS peak_share
+  FROM per_job WHERE total_gb > 0
+)
+SELECT pool, CAST(count(*) AS BIGINT) AS n_jobs,
+       CAST(count(*) FILTER (WHERE peak_share >= 0.9) AS BIGINT) AS n_near_full,
+       count(*) FILTER (WHERE peak_share >= 0.9) / count(*) AS near_full_share,
+       avg(peak_share) AS mean_peak_share, max(peak_share) AS max_peak_share,
+       round(max(total_gb), 2) AS max_memory_total_gb
+FROM measured GROUP BY pool"""
+)
+
+POOL_CPU_SATURATION_DAILY_SQL = (
+    SAMPLES_PREFIX
+    + JOB_SUMMARY_ROWS
+    + f""",
+episodes AS (
+  SELECT s.path,
+         count(*) FILTER (WHERE s.load1 >= 14) AS n_sat,
+         count(*) FILTER (WHERE s.load1 >= 14 AND (p.seq IS NULL OR p.load1 < 14)) AS n_episodes
+  FROM samples s LEFT JOIN samples p ON p.path = s.path AND p.seq = s.seq - 1
+  GROUP BY s.path
+),
+jobs AS (
+  SELECT {_POOL} AS pool, day, duration_s, e.n_sat, e.n_episodes
+  FROM summary JOIN episodes e USING (path) WHERE day IS NOT NULL
+),
+per_day AS (
+  SELECT pool, day, CAST(count(*) AS BIGINT) AS n_jobs,
+         coalesce(sum(duration_s), 0) / 3600.0 AS job_hours,
+         CAST(sum(n_sat) AS BIGINT) AS n_saturated_samples,
+         CAST(sum(n_episodes) AS BIGINT) AS n_episodes
+  FROM jobs GROUP BY pool, day
+)
+SELECT *,
+       CASE WHEN job_hours > 0 THEN n_saturated_samples / job_hours END AS saturated_samples_per_job_hour,
+       CASE WHEN job_hours > 0 THEN n_episodes / job_hours END AS episodes_per_job_hour
+FROM per_day"""
+)
+
 REFERENCE_SQL = {
     "scan_job_files": SCAN_JOB_FILES_SQL,
     "vm_from_path": VM_FROM_PATH_SQL,
@@ -617,4 +669,6 @@ REFERENCE_SQL = {
     "job_status": JOB_STATUS_SQL,
     "serve_job_requests": JOB_STATUS_SQL,
     "request_outcomes_daily": REQUEST_OUTCOMES_DAILY_SQL,
+    "job_memory_headroom": JOB_MEMORY_HEADROOM_SQL,
+    "pool_cpu_saturation_daily": POOL_CPU_SATURATION_DAILY_SQL,
 }

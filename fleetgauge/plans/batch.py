@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.operators import capacity as Cap
 from fleetgauge.operators import catalog as C
 from fleetgauge.operators import diagnostics as D
 from fleetgauge.operators import documents as Doc
@@ -241,6 +242,14 @@ def job_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _anomaly_scores(samples(spark, folder))
 
 
+def job_memory_headroom(spark: SparkSession, folder: str) -> DataFrame:
+    return Cap.job_memory_headroom(samples(spark, folder))
+
+
+def pool_cpu_saturation_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return Cap.pool_cpu_saturation_daily(samples(spark, folder))
+
+
 # Probes ----------------------------------------------------------------------
 
 
