@@ -146,6 +146,18 @@ def carry_forward(
 ) -> DataFrame:
     """Add ``out``: the last non-null ``value`` at or before each row, within
     ``keys`` in ``order`` (a forward fill across the entity's whole history)."""
+    return carry_forward_columns(df, keys, order, bucket, {value: out})
+
+
+def carry_forward_columns(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: Column,
+    outputs: dict[str, str],
+) -> DataFrame:
+    """:func:`carry_forward` for several columns at once (``{value: out}``),
+    in one windowed pass, one per-bucket summary and one join."""
     keys = list(keys)
     part = [*keys, _BUCKET]
     staged = df.withColumn(_BUCKET, bucket)
@@ -154,12 +166,14 @@ def carry_forward(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = staged.withColumn(out, F.last(F.col(value), ignorenulls=True).over(w))
-
+    local = staged.select(
+        "*", *[F.last(F.col(v), ignorenulls=True).over(w).alias(o) for v, o in outputs.items()]
+    )
     last_of_bucket = local.groupBy(*part).agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), _order_struct(order))).alias(
-            "_last"
-        )
+        *[
+            F.max_by(F.col(v), F.when(F.col(v).isNotNull(), _order_struct(order))).alias(f"_last_{o}")
+            for v, o in outputs.items()
+        ]
     )
     wb = (
         Window.partitionBy(*keys)
@@ -167,10 +181,10 @@ def carry_forward(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = last_of_bucket.select(
-        *part, F.last("_last", ignorenulls=True).over(wb).alias("_carry")
-    )
-    return (
-        local.join(carried, on=part, how="left")
-        .withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
-        .drop(_BUCKET, "_carry")
+        *part,
+        *[F.last(f"_last_{o}", ignorenulls=True).over(wb).alias(f"_carry_{o}") for o in outputs.values()],
     )
+    joined = local.join(carried, on=part, how="left")
+    for o in outputs.values():
+        joined = joined.withColumn(o, F.coalesce(F.col(o), F.col(f"_carry_{o}")))
+    return joined.drop(_BUCKET, *[f"_carry_{o}" for o in outputs.values()])

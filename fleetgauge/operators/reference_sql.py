@@ -624,6 +624,34 @@ SELECT *,
 FROM per_day"""
 )
 
+# Stalls: per active poll inside a job, the latest earlier reading of the job
+# (or the job start); the first poll more than the limit after it raises the alert.
+def reading_stalls_sql(limit_s: int = 60) -> str:
+    return (
+        "WITH "
+        + SESSION_ROWS
+        + f""",
+r AS (SELECT DISTINCT vm_name, ts FROM probes WHERE ts IS NOT NULL),
+ap AS (SELECT DISTINCT vm_name, ts FROM polls WHERE active AND ts IS NOT NULL),
+inside AS (
+  SELECT j.path, j.vm_name, j.start_ts, ap.ts AS poll_ts,
+         (SELECT max(r.ts) FROM r
+           WHERE r.vm_name = ap.vm_name AND r.ts >= j.start_ts AND r.ts < ap.ts) AS last_reading_ts
+  FROM ap JOIN job_ids j
+    ON j.vm_name = ap.vm_name AND ap.ts >= j.start_ts AND (j.end_ts IS NULL OR ap.ts < j.end_ts)
+),
+late AS (
+  SELECT *, coalesce(last_reading_ts, start_ts) AS ref FROM inside
+  WHERE date_diff('microsecond', coalesce(last_reading_ts, start_ts), poll_ts) > {limit_s * 1_000_000}
+)
+SELECT path, vm_name, start_ts, last_reading_ts, min(poll_ts) AS alert_ts,
+       date_diff('microsecond', ref, min(poll_ts)) / 1e6 AS silent_s
+FROM late GROUP BY path, vm_name, start_ts, last_reading_ts, ref"""
+    )
+
+
+READING_STALLS_SQL = reading_stalls_sql()
+
 REFERENCE_SQL = {
     "scan_job_files": SCAN_JOB_FILES_SQL,
     "vm_from_path": VM_FROM_PATH_SQL,
@@ -671,4 +699,5 @@ REFERENCE_SQL = {
     "request_outcomes_daily": REQUEST_OUTCOMES_DAILY_SQL,
     "job_memory_headroom": JOB_MEMORY_HEADROOM_SQL,
     "pool_cpu_saturation_daily": POOL_CPU_SATURATION_DAILY_SQL,
+    "reading_stalls": READING_STALLS_SQL,
 }

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import paths as P
-from fleetgauge.functions.ordered import carry_forward, day_bucket, rank_within
+from fleetgauge.functions.ordered import carry_forward, carry_forward_columns, day_bucket, rank_within
 from fleetgauge.schema import GAUGES
 
 START, STOP = "start", "stop"
@@ -279,3 +279,66 @@ def reconcile_sessions_files(sessions: DataFrame, listed: DataFrame) -> DataFram
         F.col("s.end_ts").alias("end_ts"),
         "size_bytes",
     )
+
+
+def reading_stalls(polls: DataFrame, readings: DataFrame, limit_s: int = 60) -> DataFrame:
+    """Jobs whose readings stopped while the runner still polled active.
+
+    Within a job, the time of reference is the job's start or its latest
+    reading.  A stall is reported at the first active poll more than
+    ``limit_s`` seconds after that reference; a new reading ends the stall,
+    so each silence is reported once.  At equal times a poll is taken before
+    a reading, as the live alert applies them.
+
+    ``readings`` needs only ``vm_name, ts``.  Job starts, active polls and
+    reading times are merged into one timeline per VM, and the open job and
+    the reference are carried forward day bucket by day bucket, so no step
+    holds a whole VM's history.
+
+    Returns ``path, vm_name, start_ts, last_reading_ts`` (null when the job
+    had no reading yet), ``alert_ts, silent_s``.
+    """
+    job_type = "struct<start_ts:timestamp_ntz,path:string>"
+    ref_type = "struct<ts:timestamp_ntz,reading:boolean>"
+    starts = job_ids(job_sessions(polls)).select(
+        "vm_name",
+        F.col("start_ts").alias("ts"),
+        F.lit(0).alias("_kind"),
+        F.struct("start_ts", "path").alias("_job"),
+        F.struct(F.col("start_ts").alias("ts"), F.lit(False).alias("reading")).alias("_ref"),
+    )
+    # Repeated polls or readings at one time give the same answer, so they
+    # are not deduplicated here (that would cost a shuffle).
+    active = polls.where(F.col("active") & F.col("ts").isNotNull()).select(
+        "vm_name",
+        "ts",
+        F.lit(1).alias("_kind"),
+        F.lit(None).cast(job_type).alias("_job"),
+        F.lit(None).cast(ref_type).alias("_ref"),
+    )
+    times = readings.where(F.col("ts").isNotNull()).select(
+        "vm_name",
+        "ts",
+        F.lit(2).alias("_kind"),
+        F.lit(None).cast(job_type).alias("_job"),
+        F.struct(F.col("ts"), F.lit(True).alias("reading")).alias("_ref"),
+    )
+    timeline = starts.unionByName(active).unionByName(times)
+    carried = carry_forward_columns(
+        timeline, ["vm_name"], ["ts", "_kind"], day_bucket("ts"), {"_job": "job", "_ref": "ref"}
+    )
+    silent_us = F.timestamp_diff("MICROSECOND", F.col("ref.ts"), F.col("ts"))
+    late = carried.where(
+        (F.col("_kind") == 1) & F.col("job").isNotNull() & (silent_us > F.lit(limit_s * 1_000_000))
+    )
+    alerts = late.groupBy("vm_name", "job", "ref").agg(F.min("ts").alias("alert_ts"))
+    return alerts.select(
+        F.col("job.path").alias("path"),
+        "vm_name",
+        F.col("job.start_ts").alias("start_ts"),
+        F.when(F.col("ref.reading"), F.col("ref.ts")).alias("last_reading_ts"),
+        "alert_ts",
+        (F.timestamp_diff("MICROSECOND", F.col("ref.ts"), F.col("alert_ts")) / F.lit(1e6)).alias(
+            "silent_s"
+        ),
+    )

@@ -320,6 +320,12 @@ def assign_readings_to_jobs(spark: SparkSession, folder: str) -> DataFrame:
     return S.assign_readings_to_jobs(readings(spark, folder), sessions(spark, folder))
 
 
+def reading_stalls(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs whose readings stopped for over a minute while the runner still
+    polled active (only the probes' VM and capture time are read)."""
+    return S.reading_stalls(_t(spark, folder, "polls"), _t(spark, folder, "probes").select("vm_name", "ts"))
+
+
 def unassigned_readings(spark: SparkSession, folder: str) -> DataFrame:
     return S.unassigned_readings(
         readings(spark, folder), S.job_sessions(_t(spark, folder, "polls"))
