@@ -502,3 +502,51 @@ def saturation_processor(cores: float, min_len: int, quiet_us: int) -> type[Proc
                 self._close()
 
     return SaturationProcessor
+
+
+STALL_SCHEMA = T.StructType(
+    [
+        T.StructField("vm_name", T.StringType()),
+        T.StructField("start_ts", T.TimestampType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("run_number", T.StringType()),
+        T.StructField("last_reading_ts", T.TimestampType()),
+        T.StructField("alert_ts", T.TimestampType()),
+        T.StructField("silent_s", T.DoubleType()),
+    ]
+)
+
+
+def stall_processor(limit_us: int) -> type[Processor]:
+    """A processor for reading stalls: while a job is open, the reference is
+    its start or its latest reading; the first active poll more than
+    ``limit_us`` after the reference raises one alert, and the next reading
+    clears it."""
+
+    class StallProcessor(Processor):
+        def on_start(self, ts: int) -> None:
+            self.s.update(ref=ts, last_reading=None, alerted=False)
+
+        def poll(self, ts: int, active: bool, run_id, run_number) -> None:
+            super().poll(ts, active, run_id, run_number)
+            s = self.s
+            if not (active and s["active"]) or s["alerted"] or ts - s["ref"] <= limit_us:
+                return
+            s["alerted"] = True
+            self.out.append(
+                {
+                    "vm_name": self.vm,
+                    "start_ts": _ts(s["start"]),
+                    "run_id": s["run_id"],
+                    "run_number": s["run_number"],
+                    "last_reading_ts": _ts(s["last_reading"]),
+                    "alert_ts": _ts(ts),
+                    "silent_s": (ts - s["ref"]) / 1e6,
+                }
+            )
+
+        def reading(self, ts: int, row: dict) -> None:
+            if self.s["active"]:
+                self.s.update(ref=ts, last_reading=ts, alerted=False)
+
+    return StallProcessor

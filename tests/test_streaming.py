@@ -198,3 +198,30 @@ def test_stream_job_summary_and_open_jobs(spark, tmp_path, poll_rows, probe_rows
     assert sorted((r["path"], r["n_readings"], r["last_ts"]) for r in view.collect()) == sorted(
         (r["path"], r["n"], r["last"]) for r in expected.collect()
     )
+
+
+def test_stream_stall_alerts_equal_batch(spark, tmp_path, poll_rows, probe_rows):
+    tables = {
+        "polls": (poll_rows + [marker_poll()], POLLS_SCHEMA),
+        "probes": (probe_rows + [marker_probe()], PROBES_SCHEMA),
+    }
+
+    def start(s, cp, run):
+        # Readings come every 6 s, so a 2 s limit makes stalls frequent.
+        return J.start_stream_stall_alerts(
+            spark, s["probes"], s["polls"], f"{run}/out", cp, limit_s=2,
+            available_now=True, files_per_trigger=1,
+        )
+
+    run = run_two_phases(spark, tmp_path, tables, start)
+    p = spark.createDataFrame(poll_rows, POLLS_SCHEMA)
+    r = spark.createDataFrame(probe_rows, PROBES_SCHEMA).select("vm_name", "ts")
+    cols = ["path", "vm_name", "start_ts", "last_reading_ts", "alert_ts", "silent_s"]
+
+    def alerts(df):
+        rows = [tuple(x[c] for c in cols) for x in df.where(F.col("vm_name") != MARKER).collect()]
+        return sorted(rows, key=lambda t: tuple((v is None, v) for v in t))
+
+    got = alerts(spark.read.parquet(f"{run}/out"))
+    assert got == alerts(S.reading_stalls(p, r, 2))
+    assert got and any(t[3] is None for t in got)
