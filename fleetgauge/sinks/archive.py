@@ -47,16 +47,27 @@ def upsert(archive: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.unionByName(new_rows)
 
 
-def write_archive(rows: DataFrame, archive_dir: str) -> None:
-    """Overwrite the date partitions present in ``rows``; other dates stay."""
-    (
-        rows.repartition("job_date")
+def _date_partitioned(rows: DataFrame, dynamic: bool):
+    """A writer of ``rows`` partitioned by ``job_date``.
+
+    Rows are range-partitioned on ``(job_date, path, seq)`` rather than hashed
+    on the date: a busy date, or one very long job, is split over many tasks
+    instead of landing in one, and every file holds a narrow, sorted range of
+    paths, so reading one job skips most files by their Parquet statistics.
+    """
+    writer = (
+        rows.repartitionByRange("job_date", "path", "seq")
         .sortWithinPartitions("job_date", "path", "seq")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("job_date")
-        .parquet(archive_dir)
     )
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    return writer.partitionBy("job_date")
+
+
+def write_archive(rows: DataFrame, archive_dir: str) -> None:
+    """Overwrite the date partitions present in ``rows``; other dates stay."""
+    _date_partitioned(rows, dynamic=True).parquet(archive_dir)
 
 
 def publish_jobs(spark: SparkSession, batch: DataFrame, archive_dir: str, staging_root: str) -> DataFrame:
@@ -113,23 +124,10 @@ def _clear_emptied_dates(
     staged = f"{archive_dir.rstrip('/')}-rebuild-{uuid.uuid4().hex}"
     remaining.write.mode("overwrite").parquet(staged)
     rebuilt = spark.read.schema(ARCHIVE_SCHEMA).parquet(staged).select(*ARCHIVE_COLUMNS)
-    (
-        rebuilt.repartition("job_date")
-        .sortWithinPartitions("job_date", "path", "seq")
-        .write.mode("overwrite")
-        .partitionBy("job_date")
-        .parquet(archive_dir)
-    )
+    _date_partitioned(rebuilt, dynamic=False).parquet(archive_dir)
 
 
 def initialise_archive(spark: SparkSession, rows: DataFrame, archive_dir: str) -> DataFrame:
     """Create an archive at ``archive_dir`` from existing archive rows."""
-    (
-        rows.select(*ARCHIVE_COLUMNS)
-        .repartition("job_date")
-        .sortWithinPartitions("job_date", "path", "seq")
-        .write.mode("overwrite")
-        .partitionBy("job_date")
-        .parquet(archive_dir)
-    )
+    _date_partitioned(rows.select(*ARCHIVE_COLUMNS), dynamic=False).parquet(archive_dir)
     return read_archive(spark, archive_dir)
