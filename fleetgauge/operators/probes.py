@@ -166,6 +166,13 @@ def distinct_readings(probes: DataFrame, corrected: bool = False) -> DataFrame:
     return keyed.dropDuplicates(["vm_name", "ts", "_key"]).drop("_key")
 
 
+def distinct_capture_times(probes: DataFrame) -> DataFrame:
+    """``vm_name, ts`` of every distinct probe capture (repeated deliveries
+    count once), without parsing any tool output."""
+    keyed = probes.select("vm_name", "ts", capture_key().alias("_key"))
+    return keyed.dropDuplicates(["vm_name", "ts", "_key"]).select("vm_name", "ts")
+
+
 def distinct_probes(probes: DataFrame) -> DataFrame:
     """Probe rows with exact repeats (same capture delivered twice) dropped.
 

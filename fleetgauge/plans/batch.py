@@ -328,7 +328,7 @@ def reading_stalls(spark: SparkSession, folder: str) -> DataFrame:
 
 def unassigned_readings(spark: SparkSession, folder: str) -> DataFrame:
     return S.unassigned_readings(
-        readings(spark, folder), S.job_sessions(_t(spark, folder, "polls"))
+        Pr.distinct_capture_times(_t(spark, folder, "probes")), S.job_sessions(_t(spark, folder, "polls"))
     )
 
 
