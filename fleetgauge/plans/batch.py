@@ -341,7 +341,10 @@ def reconcile_sessions_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capture_roundtrip_check(spark: SparkSession, folder: str) -> DataFrame:
-    captured = S.assign_readings_to_jobs(readings(spark, folder), sessions(spark, folder))
+    # Both inputs feed a pair join and a per-job count: stage each once.
+    captured = staged(
+        spark, S.assign_readings_to_jobs(readings(spark, folder), sessions(spark, folder)), "captured"
+    )
     return D.capture_roundtrip_check(captured, samples_once(spark, folder))
 
 
