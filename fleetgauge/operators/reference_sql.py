@@ -652,6 +652,34 @@ FROM late GROUP BY path, vm_name, start_ts, last_reading_ts, ref"""
 
 READING_STALLS_SQL = reading_stalls_sql()
 
+# Busy time: each job's span (open jobs end at the VM's last poll) cut into
+# its days; per VM and day, the jobs started, the jobs open and the seconds.
+VM_BUSY_DAILY_SQL = (
+    "WITH "
+    + SESSION_ROWS
+    + """,
+last_poll AS (SELECT vm_name, max(ts) AS last_poll FROM polls GROUP BY vm_name),
+spans AS (
+  SELECT s.vm_name, s.start_ts, coalesce(s.end_ts, l.last_poll) AS stop_ts
+  FROM sessions s LEFT JOIN last_poll l ON l.vm_name = s.vm_name
+),
+days AS (
+  SELECT vm_name, start_ts, stop_ts,
+         CAST(unnest(generate_series(CAST(start_ts AS DATE),
+                                     CAST(greatest(start_ts, stop_ts - INTERVAL 1 MICROSECOND) AS DATE),
+                                     INTERVAL 1 DAY)) AS DATE) AS day
+  FROM spans
+)
+SELECT vm_name, day,
+       CAST(count(*) FILTER (WHERE day = CAST(start_ts AS DATE)) AS BIGINT) AS n_jobs_started,
+       CAST(count(*) AS BIGINT) AS n_jobs_open,
+       sum(date_diff('microsecond', greatest(start_ts, CAST(day AS TIMESTAMP)),
+                     least(stop_ts, CAST(day AS TIMESTAMP) + INTERVAL 1 DAY))) / 1e6 AS busy_s,
+       sum(date_diff('microsecond', greatest(start_ts, CAST(day AS TIMESTAMP)),
+                     least(stop_ts, CAST(day AS TIMESTAMP) + INTERVAL 1 DAY))) / 1e6 / 86400 AS busy_share
+FROM days GROUP BY vm_name, day"""
+)
+
 REFERENCE_SQL = {
     "scan_job_files": SCAN_JOB_FILES_SQL,
     "vm_from_path": VM_FROM_PATH_SQL,
@@ -700,4 +728,5 @@ REFERENCE_SQL = {
     "job_memory_headroom": JOB_MEMORY_HEADROOM_SQL,
     "pool_cpu_saturation_daily": POOL_CPU_SATURATION_DAILY_SQL,
     "reading_stalls": READING_STALLS_SQL,
+    "vm_busy_daily": VM_BUSY_DAILY_SQL,
 }
