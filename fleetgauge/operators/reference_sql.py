@@ -680,6 +680,24 @@ SELECT vm_name, day,
 FROM days GROUP BY vm_name, day"""
 )
 
+# Per CI run across its VMs: jobs, first start, last end once all have
+# closed, and the closed job that ended last.
+RUN_WALL_TIME_SQL = (
+    "WITH "
+    + SESSION_ROWS
+    + """
+SELECT run_id, CAST(count(*) AS BIGINT) AS n_jobs, CAST(count(DISTINCT vm_name) AS BIGINT) AS n_vms,
+       CAST(count(*) FILTER (WHERE end_ts IS NULL) AS BIGINT) AS n_open,
+       min(start_ts) AS first_start_ts,
+       CASE WHEN count(*) FILTER (WHERE end_ts IS NULL) = 0 THEN max(end_ts) END AS last_end_ts,
+       CASE WHEN count(*) FILTER (WHERE end_ts IS NULL) = 0
+            THEN date_diff('microsecond', min(start_ts), max(end_ts)) / 1e6 END AS wall_s,
+       (SELECT j2.path FROM job_ids j2
+         WHERE j2.run_id = j.run_id AND j2.end_ts IS NOT NULL
+         ORDER BY j2.end_ts DESC, j2.path COLLATE "binary" DESC LIMIT 1) AS last_path
+FROM job_ids j WHERE run_id IS NOT NULL AND run_id <> '' GROUP BY run_id"""
+)
+
 REFERENCE_SQL = {
     "scan_job_files": SCAN_JOB_FILES_SQL,
     "vm_from_path": VM_FROM_PATH_SQL,
@@ -729,4 +747,5 @@ REFERENCE_SQL = {
     "pool_cpu_saturation_daily": POOL_CPU_SATURATION_DAILY_SQL,
     "reading_stalls": READING_STALLS_SQL,
     "vm_busy_daily": VM_BUSY_DAILY_SQL,
+    "run_wall_time": RUN_WALL_TIME_SQL,
 }

@@ -342,3 +342,44 @@ def reading_stalls(polls: DataFrame, readings: DataFrame, limit_s: int = 60) ->
             "silent_s"
         ),
     )
+
+
+def run_wall_time(sessions: DataFrame) -> DataFrame:
+    """Per CI run, how long its jobs took end to end across VMs.
+
+    ``sessions`` are named jobs (see :func:`job_ids`); jobs without a run id
+    are left out.  ``last_end_ts`` and ``wall_s`` are null while any of the
+    run's jobs is still open; ``last_path`` is the closed job that ended last
+    (ties: the largest path), the one that held the run up.  One grouped
+    pass with partial aggregation, so a run with very many jobs is reduced
+    on every task first.
+
+    Returns ``run_id, n_jobs, n_vms, n_open, first_start_ts, last_end_ts,
+    wall_s, last_path``.
+    """
+    runs = sessions.where(F.col("run_id").isNotNull() & (F.col("run_id") != ""))
+    per_run = runs.groupBy("run_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_jobs"),
+        F.count_distinct("vm_name").cast("bigint").alias("n_vms"),
+        F.count_if(F.col("end_ts").isNull()).cast("bigint").alias("n_open"),
+        F.min("start_ts").alias("first_start_ts"),
+        F.max("end_ts").alias("max_end_ts"),
+        F.max_by(
+            F.col("path"),
+            F.when(F.col("end_ts").isNotNull(), F.struct(F.col("end_ts"), F.col("path"))),
+        ).alias("last_path"),
+    )
+    closed = F.col("n_open") == 0
+    return per_run.select(
+        "run_id",
+        "n_jobs",
+        "n_vms",
+        "n_open",
+        "first_start_ts",
+        F.when(closed, F.col("max_end_ts")).alias("last_end_ts"),
+        F.when(
+            closed,
+            F.timestamp_diff("MICROSECOND", F.col("first_start_ts"), F.col("max_end_ts")) / F.lit(1e6),
+        ).alias("wall_s"),
+        "last_path",
+    )

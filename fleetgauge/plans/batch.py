@@ -337,6 +337,10 @@ def unassigned_readings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def run_wall_time(spark: SparkSession, folder: str) -> DataFrame:
+    return S.run_wall_time(sessions(spark, folder))
+
+
 def concurrent_jobs(spark: SparkSession, folder: str) -> DataFrame:
     return S.concurrent_jobs(S.job_sessions(_t(spark, folder, "polls")))
 

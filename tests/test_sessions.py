@@ -153,3 +153,22 @@ def test_helpers_match_brute_force(spark, ordered_rows):
     assert positions == list(range(1, len(rows) + 1))
     first = global_position(df, [F.col("k"), F.col("seq").desc()]).where("position = 1").first()
     assert (first["k"], first["seq"]) == ("a", 6)
+
+
+def test_run_wall_time(spark):
+    # Made-up polls: run 9 on two VMs, run 8 still open, and jobs with no or an empty run id.
+    rows = [
+        ("vm-a", at(0), True, "9", "1"), ("vm-a", at(5), True, "9", "1"), ("vm-a", at(10), False),
+        ("vm-b", at(2), True, "9", "1"), ("vm-b", at(7), True, "9", "1"), ("vm-b", at(17), False),
+        ("vm-c", at(0), True, "8"), ("vm-c", at(5), True, "8"),
+        ("vm-d", at(0), True), ("vm-d", at(5), False),
+        ("vm-e", at(0), True, ""), ("vm-e", at(5), False),
+    ]
+    got = {r["run_id"]: r.asDict() for r in S.run_wall_time(S.job_ids(S.job_sessions(polls(spark, rows)))).collect()}
+    assert set(got) == {"9", "8"}
+    nine = got["9"]
+    assert (nine["n_jobs"], nine["n_vms"], nine["n_open"], nine["wall_s"]) == (2, 2, 0, 17.0)
+    assert (nine["first_start_ts"], nine["last_end_ts"]) == (at(0), at(17))
+    assert nine["last_path"] == "vm-b/monitoring-9_1_1767571202.csv"
+    eight = got["8"]
+    assert (eight["n_open"], eight["last_end_ts"], eight["wall_s"], eight["last_path"]) == (1, None, None, None)
