@@ -326,3 +326,36 @@ def capture_roundtrip_check(captured: DataFrame, filed: DataFrame) -> DataFrame:
             F.coalesce(F.col("n_differ"), F.lit(0).cast("bigint")).alias("n_differ"),
         )
     )
+
+
+PHASES = ["first", "middle", "last"]
+
+
+def job_phase_profile(samples: DataFrame) -> DataFrame:
+    """Per job and phase, mean CPU, used memory and load: is a job's cost in
+    its setup, its build or its teardown?
+
+    A job's samples are cut into thirds by position: sample ``seq`` of ``n``
+    is in phase ``(3 * seq) div n`` (``first``, ``middle``, ``last``), so a
+    job of fewer than three samples has fewer phases.  Mean CPU leaves out
+    rows whose CPU columns hold load averages (null when all of a phase's
+    rows do).  Each job's length is one grouped value joined back on the
+    job; adaptive execution splits a very long job's rows on that join.
+
+    Returns ``path, phase, n_samples, mean_cpu_user, mean_used_gb,
+    mean_load1``.
+    """
+    lengths = samples.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
+    phased = samples.join(lengths, on="path").withColumn(
+        "_phase", F.expr("(3 * seq) div _n").cast("int")
+    )
+    per_phase = phased.groupBy("path", "_phase").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_samples"),
+        F.avg(F.when(~M.is_suspect_cpu(), F.col("cpu_user"))).alias("mean_cpu_user"),
+        F.avg(M.used_gb()).alias("mean_used_gb"),
+        F.avg("load1").alias("mean_load1"),
+    )
+    names = F.element_at(F.array(*[F.lit(p) for p in PHASES]), F.col("_phase") + 1)
+    return per_phase.select(
+        "path", names.alias("phase"), "n_samples", "mean_cpu_user", "mean_used_gb", "mean_load1"
+    )

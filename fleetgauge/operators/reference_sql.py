@@ -698,6 +698,20 @@ SELECT run_id, CAST(count(*) AS BIGINT) AS n_jobs, CAST(count(DISTINCT vm_name)
 FROM job_ids j WHERE run_id IS NOT NULL AND run_id <> '' GROUP BY run_id"""
 )
 
+# Thirds of a job by position: sample seq of n is in phase (3 * seq) // n.
+JOB_PHASE_PROFILE_SQL = (
+    SAMPLES_PREFIX
+    + f""",
+lengths AS (SELECT path, count(*) AS n FROM samples GROUP BY path),
+phased AS (SELECT s.*, (3 * s.seq) // l.n AS ph FROM samples s JOIN lengths l ON l.path = s.path)
+SELECT path, CASE ph WHEN 0 THEN 'first' WHEN 1 THEN 'middle' ELSE 'last' END AS phase,
+       CAST(count(*) AS BIGINT) AS n_samples,
+       avg(CASE WHEN NOT {SUSPECT} THEN cpu_user END) AS mean_cpu_user,
+       avg(memory_used_mb / 1024) AS mean_used_gb,
+       avg(load1) AS mean_load1
+FROM phased GROUP BY path, ph"""
+)
+
 REFERENCE_SQL = {
     "scan_job_files": SCAN_JOB_FILES_SQL,
     "vm_from_path": VM_FROM_PATH_SQL,
@@ -748,4 +762,5 @@ REFERENCE_SQL = {
     "reading_stalls": READING_STALLS_SQL,
     "vm_busy_daily": VM_BUSY_DAILY_SQL,
     "run_wall_time": RUN_WALL_TIME_SQL,
+    "job_phase_profile": JOB_PHASE_PROFILE_SQL,
 }
