@@ -712,6 +712,31 @@ SELECT path, CASE ph WHEN 0 THEN 'first' WHEN 1 THEN 'middle' ELSE 'last' END AS
 FROM phased GROUP BY path, ph"""
 )
 
+# Idle time before each job: from the VM's first poll for its first job,
+# from the end of its previous job otherwise; per pool, start hour and kind.
+POOL_QUEUE_WAIT_SQL = (
+    "WITH "
+    + SESSION_ROWS
+    + f""",
+first_poll AS (SELECT vm_name, min(ts) AS first_poll FROM polls GROUP BY vm_name),
+ordered AS (
+  SELECT s.vm_name, s.start_ts,
+         (SELECT p.end_ts FROM sessions p WHERE p.vm_name = s.vm_name AND p.start_ts < s.start_ts
+           ORDER BY p.start_ts DESC LIMIT 1) AS prev_end,
+         EXISTS (SELECT 1 FROM sessions p WHERE p.vm_name = s.vm_name AND p.start_ts < s.start_ts) AS has_prev,
+         f.first_poll
+  FROM sessions s LEFT JOIN first_poll f ON f.vm_name = s.vm_name
+),
+waits AS (
+  SELECT {_POOL} AS pool, date_trunc('hour', start_ts) AS hour,
+         CASE WHEN has_prev THEN 'between_jobs' ELSE 'before_first_job' END AS kind,
+         date_diff('microsecond', CASE WHEN has_prev THEN prev_end ELSE first_poll END, start_ts) / 1e6 AS wait_s
+  FROM ordered
+)
+SELECT pool, hour, kind, CAST(count(*) AS BIGINT) AS n_starts, avg(wait_s) AS mean_wait_s, max(wait_s) AS max_wait_s
+FROM waits GROUP BY pool, hour, kind"""
+)
+
 REFERENCE_SQL = {
     "scan_job_files": SCAN_JOB_FILES_SQL,
     "vm_from_path": VM_FROM_PATH_SQL,
@@ -763,4 +788,5 @@ REFERENCE_SQL = {
     "vm_busy_daily": VM_BUSY_DAILY_SQL,
     "run_wall_time": RUN_WALL_TIME_SQL,
     "job_phase_profile": JOB_PHASE_PROFILE_SQL,
+    "pool_queue_wait": POOL_QUEUE_WAIT_SQL,
 }

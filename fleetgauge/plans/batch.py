@@ -254,6 +254,11 @@ def pool_cpu_saturation_daily(spark: SparkSession, folder: str) -> DataFrame:
     return Cap.pool_cpu_saturation_daily(samples(spark, folder))
 
 
+def pool_queue_wait(spark: SparkSession, folder: str) -> DataFrame:
+    polls = _t(spark, folder, "polls")
+    return Cap.pool_queue_wait(S.job_sessions(polls), polls)
+
+
 def vm_busy_daily(spark: SparkSession, folder: str) -> DataFrame:
     polls = _t(spark, folder, "polls")
     return Cap.vm_busy_daily(S.job_sessions(polls), polls)
