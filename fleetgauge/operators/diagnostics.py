@@ -359,3 +359,26 @@ def job_phase_profile(samples: DataFrame) -> DataFrame:
     return per_phase.select(
         "path", names.alias("phase"), "n_samples", "mean_cpu_user", "mean_used_gb", "mean_load1"
     )
+
+
+def memory_growth(samples: DataFrame) -> DataFrame:
+    """Per job, how fast used memory grew: a least-squares line of used GB
+    over elapsed seconds, to flag builds that leak memory.
+
+    Built-in regression aggregates (``regr_*``) reduce each job in one
+    grouped pass with partial aggregation.  Rows without a valid time are
+    left out of the fit; ``r2`` near 1 means steady growth, and both figures
+    are null for a job with fewer than two distinct times.
+
+    Returns ``path, n_points, growth_gb_per_hour, r2``.
+    """
+    timed = M.with_elapsed(samples)
+    x, y = F.col("elapsed_s").cast("double"), M.used_gb()
+    agg = timed.groupBy("path").agg(
+        F.regr_count(y, x).cast("bigint").alias("n_points"),
+        F.regr_slope(y, x).alias("slope"),
+        F.regr_r2(y, x).alias("r2"),
+    )
+    return agg.select(
+        "path", "n_points", (F.col("slope") * F.lit(3600.0)).alias("growth_gb_per_hour"), "r2"
+    )

@@ -737,6 +737,18 @@ SELECT pool, hour, kind, CAST(count(*) AS BIGINT) AS n_starts, avg(wait_s) AS me
 FROM waits GROUP BY pool, hour, kind"""
 )
 
+# Least-squares line of used GB over seconds since the job's first row.
+MEMORY_GROWTH_SQL = (
+    SAMPLES_PREFIX
+    + ELAPSED_ROWS
+    + """
+SELECT path,
+       CAST(regr_count(memory_used_mb / 1024, CAST(elapsed_s AS DOUBLE)) AS BIGINT) AS n_points,
+       regr_slope(memory_used_mb / 1024, CAST(elapsed_s AS DOUBLE)) * 3600 AS growth_gb_per_hour,
+       regr_r2(memory_used_mb / 1024, CAST(elapsed_s AS DOUBLE)) AS r2
+FROM labelled GROUP BY path"""
+)
+
 REFERENCE_SQL = {
     "scan_job_files": SCAN_JOB_FILES_SQL,
     "vm_from_path": VM_FROM_PATH_SQL,
@@ -789,4 +801,5 @@ REFERENCE_SQL = {
     "run_wall_time": RUN_WALL_TIME_SQL,
     "job_phase_profile": JOB_PHASE_PROFILE_SQL,
     "pool_queue_wait": POOL_QUEUE_WAIT_SQL,
+    "memory_growth": MEMORY_GROWTH_SQL,
 }

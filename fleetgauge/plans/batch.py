@@ -220,6 +220,10 @@ def top_memory_jobs(spark: SparkSession, folder: str) -> DataFrame:
     return D.top_memory_jobs(samples(spark, folder))
 
 
+def memory_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return D.memory_growth(samples(spark, folder))
+
+
 def job_phase_profile(spark: SparkSession, folder: str) -> DataFrame:
     return D.job_phase_profile(samples(spark, folder))
 
