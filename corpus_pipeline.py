@@ -22,9 +22,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, that of the least id."""
-    groups = simhash.near_duplicates(docs)
-    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(others, F.col("doc_id") == F.col("_copy"), "left_anti")
+    return simhash.one_per_group(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,8 +17,10 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 _MARKS = string.punctuation.encode()
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -126,27 +128,15 @@ def _matches(items: _Items, text: str | None, least: float) -> Iterator[tuple[in
             yield which, score, int(start + first), int(start + last)
 
 
-def find_copies(
-    docs: DataFrame, benchmark: DataFrame, gram: int = 4, run: int = 4, least: float = 0.5, block_words: int = 1_000_000
-) -> DataFrame:
-    """Passages of ``docs`` that copy an item of ``benchmark``.
-
-    Returns one row per passage: ``doc_id, item_id, score`` (the alignment
-    score as a share of a full match, at least ``least``), ``first_word`` and
-    ``last_word`` (places among the document's words).  The benchmark is
-    searched in blocks of about ``block_words`` words, each small enough for
-    every task, against all documents.  Null and empty texts match nothing;
-    nor do items of fewer than ``gram`` words, which any text may hold.
-    """
-    spark = docs.sparkSession
-    texts = docs.select("doc_id", F.col("text").cast("string"))
-    kind = {"doc_id": docs.schema["doc_id"].dataType.simpleString(), "item_id": benchmark.schema["item_id"].dataType.simpleString()}
+def _seeded(
+    texts: DataFrame, benchmark: DataFrame, gram: int, run: int, block_words: int
+) -> Iterator[Broadcast[_Items]]:
+    """The benchmark in blocks of about ``block_words`` words, each small enough
+    for every task, with the seeds that are rare in ``texts``."""
+    spark = texts.sparkSession
     known = benchmark.where("text is not null").select("item_id", F.col("text").cast("string")).distinct()
     total = known.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, ceil(total / 6 / block_words))
-    schema = f"doc_id {kind['doc_id']}, item_id {kind['item_id']}, score double, first_word bigint, last_word bigint"
-    item_type = pa.int64() if kind["item_id"] == "bigint" else None
-    found = []
     for block in range(blocks):
         rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
         items = _Items([tuple(r) for r in rows], gram)
@@ -156,7 +146,7 @@ def find_copies(
             items = shared.value
             counts = np.zeros(len(items.codes), dtype=np.int64)
             for batch in batches:
-                for text in batch.column(1):
+                for text in batch.column(0):
                     np.add.at(counts, items.read(text.as_py())[2], 1)
             met = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(counts[met])], ["row", "met"])
@@ -166,7 +156,27 @@ def find_copies(
             counts[r.row] = r.met
         # Equal n-grams are counted on their first row.
         items.keep_rare(counts[np.searchsorted(items.codes, items.codes)], run)
-        seeds = spark.sparkContext.broadcast(items)
+        yield spark.sparkContext.broadcast(items)
+
+
+def find_copies(
+    docs: DataFrame, benchmark: DataFrame, gram: int = 4, run: int = 4, least: float = 0.5, block_words: int = 1_000_000
+) -> DataFrame:
+    """Passages of ``docs`` that copy an item of ``benchmark``.
+
+    Returns one row per passage: ``doc_id, item_id, score`` (the alignment
+    score as a share of a full match, at least ``least``), ``first_word`` and
+    ``last_word`` (places among the document's words).  The benchmark is
+    searched in blocks of about ``block_words`` words against all documents.
+    Null and empty texts match nothing; nor do items of fewer than ``gram``
+    words, which any text may hold.  Repeated rows are reported each.
+    """
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+    kind = {"doc_id": docs.schema["doc_id"].dataType.simpleString(), "item_id": benchmark.schema["item_id"].dataType.simpleString()}
+    schema = f"doc_id {kind['doc_id']}, item_id {kind['item_id']}, score double, first_word bigint, last_word bigint"
+    item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
+    found = []
+    for seeds in _seeded(texts.select("text"), benchmark, gram, run, block_words):
 
         def search(batches: Iterator[pa.RecordBatch], seeds=seeds) -> Iterator[pa.RecordBatch]:
             items = seeds.value
@@ -181,7 +191,21 @@ def find_copies(
     return reduce(DataFrame.union, found)
 
 
-def without_copies(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The documents that copy no item; settings are those of :func:`find_copies`."""
-    copies = find_copies(docs, benchmark, **settings).select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+def without_copies(
+    docs: DataFrame, benchmark: DataFrame, gram: int = 4, run: int = 4, least: float = 0.5, block_words: int = 1_000_000
+) -> DataFrame:
+    """The rows of ``docs`` whose text copies no item, in all their columns.
+
+    Settings are those of :func:`find_copies`.  Each row is judged by its own
+    text where it is read, so ids may repeat or be null and no text is moved.
+    """
+    at = docs.columns.index("text")
+    kept = docs
+    for seeds in _seeded(docs.select(F.col("text").cast("string")), benchmark, gram, run, block_words):
+
+        def clean(batches: Iterator[pa.RecordBatch], seeds=seeds) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array([next(_matches(seeds.value, t.as_py(), least), None) is None for t in batch.column(at)], pa.bool_()))
+
+        kept = kept.mapInArrow(clean, docs.schema)
+    return kept

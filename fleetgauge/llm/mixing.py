@@ -98,25 +98,20 @@ def mix(docs: DataFrame, **settings) -> DataFrame:
     """The mixed corpus: a row per copy taken, in the columns of ``docs`` plus
     ``copy`` (1 for the first) and ``words``.
 
-    A document that the budget cuts keeps its first words, joined by spaces.
-    Settings are those of :func:`mixture`.  Rows with repeated ids are told
-    apart by source and size; documents without words are left out.
+    Input columns with those two names are replaced.  A document that the
+    budget cuts keeps its first words, joined by spaces.  Settings are those
+    of :func:`mixture`.  Rows with repeated ids are told apart by source and
+    size; documents without words are left out.
     """
     same = ["doc_id", "source", "size"]
     nth = F.row_number().over(Window.partitionBy(*same).orderBy(F.lit(0)))
-    takes = mixture(docs, **settings).where("taken > 0")
+    rows = docs.select("doc_id", "source", word_count().alias("size"), F.struct("*").alias("row")).where("size > 0").withColumn("nth", nth)
     nth_taken = F.row_number().over(Window.partitionBy(*same).orderBy(F.desc("taken")))
-    takes = takes.select(*(F.col(c).alias(f"_{c}") for c in same), "taken", nth_taken.alias("_nth_taken"))
-    sized = docs.withColumn("size", word_count()) if "size" not in docs.columns else docs.drop("size").withColumn("size", word_count())
-    rows = sized.withColumn("_nth", nth).join(
-        takes,
-        F.col("doc_id").eqNullSafe(F.col("_doc_id"))
-        & F.col("source").eqNullSafe(F.col("_source"))
-        & (F.col("size") == F.col("_size"))
-        & (F.col("_nth") == F.col("_nth_taken")),
-    )
+    takes = mixture(docs, **settings).where("taken > 0").select(F.struct(*same, nth_taken.alias("nth")).alias("take"), "taken")
+    rows = rows.join(takes, F.struct(*same, "nth") == F.col("take"))
     copies = rows.withColumn("copy", F.explode(F.expr("sequence(1, cast(ceil(taken / size) as int))")))
     copies = copies.withColumn("words", F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size")))
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("words").cast("int")), " ")
-    copies = copies.withColumn("text", F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("text")))
-    return copies.select(*docs.columns, "copy", "words")
+    cut = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(WORD), F.lit(0)), 1, F.col("words").cast("int")), " ")
+    text = F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("row.text"))
+    kept = [(text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns if c not in ("copy", "words")]
+    return copies.select(*kept, "copy", "words")

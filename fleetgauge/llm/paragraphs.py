@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.graph import components, stage
@@ -99,7 +99,7 @@ def _cut_up(width: int, least_words: int):
                 bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[marked].ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows)), pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32)), pa.array(content.view(np.int64)), bands],
-                    ["doc_id", "first", "end", "content", "bands"],
+                    ["doc", "first", "end", "content", "bands"],
                 )
 
     return each
@@ -168,39 +168,35 @@ def _runs(least_words: int):
             at, first, end, kept, group = zip(*rows) if rows else [()] * 5
             columns = [batch.column(0).take(pa.array(at, pa.int64())), *(pa.array(c, pa.int64()) for c in (first, end))]
             columns += [pa.array(kept, batch.schema.field(0).type), pa.array(group, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "first_word", "end_word", "kept_doc_id", "component_id"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "first_word", "end_word", "kept_doc_id", "component_id"])
 
     return each
 
 
-def repeated_passages(docs: DataFrame, width: int = 5, least: float = 0.8, least_words: int = 18) -> DataFrame:
-    """The passages to remove so that each stays in one place.
+def _document() -> Column:
+    """What tells documents apart: ids may repeat or be null."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
-    Returns one row per passage: ``doc_id``, ``first_word`` and ``end_word``
-    (0-based places among the words between ASCII white space, the end
-    excluded), ``kept_doc_id`` (the smallest id that holds the copy that
-    stays) and ``component_id`` (equal for copies of its first paragraph).
-    A-Z and a-z count as equal.  Lines match at a Jaccard similarity of
-    ``least`` over ``width``-word shingles, passages inside lines when equal;
-    runs of fewer than ``least_words`` words stay.  Null and empty texts have
-    none.  Rows repeated with their id count as one document.
-    """
+
+def _repeats(docs: DataFrame, width: int = 5, least: float = 0.8, least_words: int = 18) -> DataFrame:
+    """:func:`repeated_passages` with each document as a struct of id and text hash."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", F.col("text").cast("string"))
-    cut = f"doc_id {kind}, first int, end int, content bigint, bands array<bigint>"
+    known = f"doc struct<doc_id: {kind}, text_hash: bigint>"
+    texts = docs.select(_document().alias("doc"), F.col("text").cast("string"))
+    cut = f"{known}, first int, end int, content bigint, bands array<bigint>"
     parts = stage(texts.mapInArrow(_cut_up(width, least_words), cut), "paragraphs")
 
     # Lines that share a band with a different line, each read once.
     lines = parts.where(F.size("bands") > 0).groupBy("content").agg(
-        F.min(F.struct("doc_id", "first", "end")).alias("at"), F.first("bands").alias("bands")
+        F.min(F.struct("doc", "first", "end")).alias("at"), F.first("bands").alias("bands")
     )
     banded = stage(lines.select("content", "at", F.explode("bands").alias("band")), "paragraph-bands")
     shared = banded.groupBy("band").count().where("count > 1").select(F.col("band").alias("hit"))
     collided = stage(banded.join(shared, F.col("band") == F.col("hit")).select("band", "content", "at"), "paragraph-collisions")
-    wanted = collided.select("content", "at").distinct().groupBy(F.col("at.doc_id").alias("id")).agg(
+    wanted = collided.select("content", "at").distinct().groupBy(F.col("at.doc").alias("of")).agg(
         F.collect_list(F.struct(F.col("at.first").alias("first"), F.col("at.end").alias("end"), "content")).alias("wanted")
     )
-    shingles = texts.where("text is not null").join(wanted, F.col("doc_id") == F.col("id")).select("text", "wanted")
+    shingles = texts.where("text is not null").join(wanted, F.col("doc") == F.col("of")).select("text", "wanted")
     shingles = shingles.mapInArrow(_read_lines(width), "line bigint, shingles array<bigint>")
     links = (
         collided.join(shingles, F.col("content") == F.col("line"))
@@ -211,20 +207,36 @@ def repeated_passages(docs: DataFrame, width: int = 5, least: float = 0.8, least
     )
     similar = components(stage(links, "paragraph-links"))
 
-    copies = parts.groupBy("content").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first")).alias("at"))
+    copies = parts.groupBy("content").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "first")).alias("at"))
     copies = copies.join(similar, F.col("content") == F.col("node"), "left").where("copies > 1 or node is not null")
     copies = stage(copies.select("content", "at", F.coalesce("component", "content").alias("group")), "paragraph-copies")
     kept = copies.groupBy(F.col("group").alias("of")).agg(F.min("at").alias("kept"))
     copies = copies.join(kept, F.col("group") == F.col("of")).select(F.col("content").alias("copy"), "group", "kept")
     spans = (
-        parts.select("doc_id", "first", "end", "content")
+        parts.select("doc", "first", "end", "content")
         .join(copies, F.col("content") == F.col("copy"))
-        .where(~F.struct("doc_id", "first").eqNullSafe(F.col("kept")))
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("first", "end", F.col("kept.doc_id").alias("kept"), "group")).alias("spans"))
+        .where(~F.struct("doc", "first").eqNullSafe(F.col("kept")))
+        .groupBy("doc")
+        .agg(F.collect_set(F.struct("first", "end", F.col("kept.doc.doc_id").alias("kept"), "group")).alias("spans"))
     )
-    found = f"doc_id {kind}, first_word bigint, end_word bigint, kept_doc_id {kind}, component_id bigint"
-    return spans.mapInArrow(_runs(least_words), found)
+    return spans.mapInArrow(_runs(least_words), f"{known}, first_word bigint, end_word bigint, kept_doc_id {kind}, component_id bigint")
+
+
+def repeated_passages(docs: DataFrame, width: int = 5, least: float = 0.8, least_words: int = 18) -> DataFrame:
+    """The passages to remove so that each stays in one place.
+
+    Returns one row per passage: ``doc_id``, ``first_word`` and ``end_word``
+    (0-based places among the words between ASCII white space, the end
+    excluded), ``kept_doc_id`` (the smallest id that holds the copy that
+    stays) and ``component_id`` (equal for copies of its first paragraph).
+    A-Z and a-z count as equal.  Lines match at a Jaccard similarity of
+    ``least`` over ``width``-word shingles, passages inside lines when equal;
+    runs of fewer than ``least_words`` words stay.  Null and empty texts have
+    none.  Rows alike in id and text count as one document; a null id comes
+    before all others.
+    """
+    found = _repeats(docs, width, least, least_words)
+    return found.select("doc.doc_id", "first_word", "end_word", "kept_doc_id", "component_id")
 
 
 def without_repeats(docs: DataFrame, **settings) -> DataFrame:
@@ -233,9 +245,7 @@ def without_repeats(docs: DataFrame, **settings) -> DataFrame:
     What stands around a passage stays as it was.  Documents of which no word
     is left go; all others stay, those without words too.
     """
-    spans = repeated_passages(docs, **settings).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_list(F.struct("first_word", "end_word")).alias("_spans")
-    )
+    spans = _repeats(docs, **settings).groupBy(F.col("doc").alias("of")).agg(F.collect_list(F.struct("first_word", "end_word")).alias("spans"))
 
     @F.udf("string", useArrow=True)
     def cut(text: str | None, spans: list | None) -> str | None:
@@ -249,6 +259,6 @@ def without_repeats(docs: DataFrame, **settings) -> DataFrame:
             at = words[end - 1][1]
         return b"".join([*kept, raw[at:]]).decode("utf-8", "surrogatepass")
 
-    joined = docs.join(spans, F.col("doc_id") == F.col("_id"), "left")
-    cleaned = joined.withColumn("text", cut("text", "_spans")).where(F.col("_id").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return cleaned.select(*docs.columns)
+    rows = docs.select(_document().alias("doc"), F.struct("*").alias("row")).join(spans, F.col("doc") == F.col("of"), "left")
+    rows = rows.withColumn("left", cut("row.text", "spans")).where(F.col("spans").isNull() | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
+    return rows.select(*((F.col("left") if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns))

@@ -40,7 +40,7 @@ def _fingerprint(text: bytes | None, width: int) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
-    """``doc_id, simhash`` of every row: a bit is set if it is set in over half
+    """``doc_id, text_hash, simhash`` of every row: a bit is set if it is set in over half
     of the XXH64 hashes of the text's ``width``-word shingles, repeats included.
 
     A-Z are lower-cased and words end at ASCII white space.  A text with fewer
@@ -49,12 +49,13 @@ def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
+            texts = batch.column(2).cast(pa.binary())
             marks = pa.array([_fingerprint(t.as_py(), width) for t in texts], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), marks], ["doc_id", "simhash"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], marks], ["doc_id", "text_hash", "simhash"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(each, f"doc_id {kind}, simhash bigint")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
+    return rows.mapInArrow(each, f"doc_id {kind}, text_hash bigint, simhash bigint")
 
 
 def _gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -175,16 +176,8 @@ def _turn(codes: np.ndarray, by: np.ndarray) -> np.ndarray:
     return (codes << by) | (codes >> ((np.uint64(64) - by) % np.uint64(64)))
 
 
-def near_duplicates(docs: DataFrame, width: int = 3, most: int = 3) -> DataFrame:
-    """Group documents whose fingerprints differ in at most ``most`` bits.
-
-    Returns one row per input row: ``doc_id, fingerprint`` (16 hexadecimal
-    digits) and ``component_id``, the smallest document id reachable over
-    links, its own included.  Texts without words share fingerprint 0 and are
-    linked like any other.  Rows that share a fingerprint are searched once,
-    so copies never multiply.  Rows without an id get the id of their group,
-    or null if none there has one.
-    """
+def _grouped(docs: DataFrame, width: int, most: int) -> DataFrame:
+    """``doc_id, text_hash, simhash, group, component_id`` of every row."""
     marks = stage(fingerprints(docs, width), "fingerprints")
     width_bits = 64 // (most + 1)
     buckets = marks.select("simhash").distinct().select(
@@ -208,7 +201,42 @@ def near_duplicates(docs: DataFrame, width: int = 3, most: int = 3) -> DataFrame
         "simhash-groups",
     )
     first = labelled.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    labels = labelled.join(first, "group").select(F.col("simhash").alias("mark"), "component_id")
-    return marks.join(labels, F.col("simhash") == F.col("mark")).select(
+    labels = labelled.join(first, "group").select(F.col("simhash").alias("mark"), "group", "component_id")
+    return marks.join(labels, F.col("simhash") == F.col("mark")).drop("mark")
+
+
+def near_duplicates(docs: DataFrame, width: int = 3, most: int = 3) -> DataFrame:
+    """Group documents whose fingerprints differ in at most ``most`` bits.
+
+    Returns one row per input row: ``doc_id, fingerprint`` (16 hexadecimal
+    digits) and ``component_id``, the smallest document id reachable over
+    links, its own included.  Texts without words share fingerprint 0 and are
+    linked like any other.  Rows that share a fingerprint are searched once,
+    so copies never multiply.  Rows without an id get the id of their group,
+    or null if none there has one.
+    """
+    return _grouped(docs, width, most).select(
         "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def one_per_group(docs: DataFrame, width: int = 3, most: int = 3) -> DataFrame:
+    """``docs`` with one row of each group that :func:`near_duplicates` finds:
+    that of the smallest id, or any if none has one.
+
+    A row is known by its id and text, as ids may repeat or be null.  Of rows
+    alike in both any one stays.
+    """
+    keys = ["doc_id", "text_hash"]
+    rows = stage(_grouped(docs, width, most).select(*keys, "group"), "simhash-members")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), *keys)
+    first = rows.groupBy(F.col("group").alias("of")).agg(F.min(order).alias("first"))
+    members = rows.groupBy("group", *keys).agg(F.count("*").alias("times")).join(first, F.col("group") == F.col("of"))
+    stays = order.eqNullSafe(F.col("first"))
+    members = members.where(~stays | (F.col("times") > 1)).select(F.struct(*keys).alias("member"), stays.alias("stays"))
+    members = stage(members, "simhash-copies")
+
+    own = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), F.struct("*").alias("row"))
+    single = own.join(members, F.col("key") == F.col("member"), "left_anti")
+    repeated = own.join(members.where("stays"), F.col("key") == F.col("member"), "left_semi").dropDuplicates(["key"])
+    return single.union(repeated).select("row.*")
