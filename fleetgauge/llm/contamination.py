@@ -168,6 +168,8 @@ def find_copies(
     score as a share of a full match, at least ``least``), ``first_word`` and
     ``last_word`` (places among the document's words).  The benchmark is
     searched in blocks of about ``block_words`` words against all documents.
+    A copy is sure to be found if ``gram + run - 1`` words in a row are as in
+    the item; copies edited more closely than that mostly are.
     Null and empty texts match nothing; nor do items of fewer than ``gram``
     words, which any text may hold.  Repeated rows are reported each.
     """

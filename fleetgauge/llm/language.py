@@ -106,5 +106,5 @@ def classify(docs: DataFrame, dictionaries: dict[str, bytes], block_bytes: int =
 def keep_recognised(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = 0.001) -> DataFrame:
     """The rows of ``docs`` whose language is clear: those without letters and
     those where the best dictionary leads by less than ``margin`` go."""
-    judged = classify(docs, dictionaries).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= margin))
-    return judged.select(*docs.columns)
+    judged = classify(docs.select("text", F.struct("*").alias("row")), dictionaries)
+    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= margin)).select("row.*")

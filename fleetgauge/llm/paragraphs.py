@@ -167,7 +167,7 @@ def _runs(least_words: int):
                     run = span
             at, first, end, kept, group = zip(*rows) if rows else [()] * 5
             columns = [batch.column(0).take(pa.array(at, pa.int64())), *(pa.array(c, pa.int64()) for c in (first, end))]
-            columns += [pa.array(kept, batch.schema.field(0).type), pa.array(group, pa.int64())]
+            columns += [pa.array(kept, batch.schema.field(0).type.field(0).type), pa.array(group, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc", "first_word", "end_word", "kept_doc_id", "component_id"])
 
     return each

@@ -115,7 +115,7 @@ def learn_ranking(docs: DataFrame, labels: DataFrame, training: Column, most_row
     known = labels.where(training & F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("id"), "quality").distinct()
     share = min(1.0, most_rows / max(1, known.count()))
     drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30))
-    rows = docs.join(drawn, F.col("doc_id") == F.col("id")).select("quality", "text")
+    rows = docs.select("doc_id", "text").join(drawn, F.col("doc_id") == F.col("id"))
     found = _measured(rows, "quality", "int").collect()
     parts = [np.array([r.features for r in found if r.quality == q], dtype=float).reshape(-1, len(FEATURES)) for q in (1, 0)]
     if not found:
