@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,10 @@ from fleetgauge.llm.graph import stage
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path within it."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", uri))
+    """The file system of a path or unescaped URI, and the path within it."""
+    if not uri.startswith("/"):
+        uri = quote(re.sub(r"^file:/(?!/)", "file:///", uri), safe="/:@")
+    return fs.FileSystem.from_uri(uri)
 
 
 def _scan(separator: int, dtype: str, block_tokens: int):
