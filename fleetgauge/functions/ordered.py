@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.session import run_dir
+
 _BUCKET = "_bucket"
 
 
@@ -86,12 +88,20 @@ def global_position(df: DataFrame, order: Sequence[Column], out: str = "position
     position is its index within its partition plus the row count of all
     earlier partitions.  The count table has one row per partition, so it is
     broadcast; no step gathers the rows themselves into one task.
+
+    The sorted rows are written once to the shared folder with their places.
+    Two runs of the sort may cut the partitions at different rows, so counts
+    and places must come from the same one.
     """
+    spark = df.sparkSession
+    folder = run_dir(spark, "positions")
     tagged = (
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    tagged.write.parquet(folder)
+    tagged = spark.read.schema(tagged.schema).parquet(folder)
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

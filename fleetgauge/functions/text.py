@@ -62,14 +62,10 @@ def _quote_regex(literal: str) -> str:
     return "".join("\\" + c if not c.isalnum() and c != " " else c for c in literal)
 
 
-def quote_count(line: Column) -> Column:
-    """How many double-quote characters a line holds."""
-    return F.length(line) - F.length(F.regexp_replace(line, '"', ""))
-
-
 # A line with an odd number of double quotes: multiline mode with LF as the
-# only line end (as lines are split), scanned in linear time.
-ODD_QUOTE_LINE = r'(?md)^[^"\n]*(?:"[^"\n]*"[^"\n]*)*"[^"\n]*$'
+# only line end (as lines are split).  Possessive repeats scan in linear time
+# and constant stack, however many quotes a line holds.
+ODD_QUOTE_LINE = r'(?md)^[^"\n]*+(?:"[^"\n]*+"[^"\n]*+)*+"[^"\n]*+$'
 
 
 def has_odd_quote_line(text: Column) -> Column:

@@ -26,13 +26,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local test session, a new temporary
-    folder is created and registered as the checkpoint folder.
+    Only when neither is set in a local session, as in tests, a new temporary
+    folder is created and registered as the checkpoint folder.  A cluster's
+    machines do not share such a folder, so there the setting is required.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     key = id(sc)
     if key not in _LOCAL_SHARED:
         folder = tempfile.mkdtemp(prefix="fleetgauge-")

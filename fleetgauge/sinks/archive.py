@@ -13,6 +13,7 @@ failed run leaves the archive as it was or with whole dates replaced.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,9 @@ def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The archive at ``archive_dir``; an empty archive when none exists yet."""
     try:
         return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_dir).select(*ARCHIVE_COLUMNS)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], ARCHIVE_SCHEMA)
 
 
@@ -74,10 +77,11 @@ def publish_jobs(spark: SparkSession, batch: DataFrame, archive_dir: str, stagin
     """Publish ``batch`` (job samples) into the archive at ``archive_dir``.
 
     Touched dates are the new rows' dates and the dates holding earlier
-    copies of the batch's paths.  Those dates are read (partition-pruned
-    through a semi-join), merged with the batch, staged under
-    ``staging_root`` and written back with a dynamic partition overwrite.
-    An empty batch changes nothing.  Returns the archive as stored afterwards.
+    copies of the batch's paths; only the paths are read to find the latter.
+    The dates, a few values, are fetched so that the archive is pruned to
+    them; their rows are merged with the batch, staged under ``staging_root``
+    and written back with a dynamic partition overwrite.  An empty batch
+    changes nothing.  Returns the archive as stored afterwards.
     """
     archive = read_archive(spark, archive_dir)
     new_rows = with_job_date(batch).select(*ARCHIVE_COLUMNS)
@@ -87,44 +91,36 @@ def publish_jobs(spark: SparkSession, batch: DataFrame, archive_dir: str, stagin
 
     paths = new_rows.select("path").distinct()
     old_dates = archive.join(paths, on="path", how="left_semi").select("job_date")
-    # The dates are staged too: the archive's files change under the overwrite.
-    staged_dates = f"{staging_root.rstrip('/')}/dates-{uuid.uuid4().hex}"
-    new_rows.select("job_date").unionByName(old_dates).distinct().write.parquet(staged_dates)
-    touched = spark.read.parquet(staged_dates)
-    affected = archive.join(touched, on=archive["job_date"].eqNullSafe(touched["job_date"]), how="left_semi")
-    merged = affected.join(paths, on="path", how="left_anti").unionByName(new_rows)
+    touched = [r.job_date for r in new_rows.select("job_date").unionByName(old_dates).distinct().collect()]
+    merged = _on_dates(archive, touched).join(paths, on="path", how="left_anti").unionByName(new_rows)
 
     staged = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
     merged.write.mode("overwrite").parquet(staged)
     staged_rows = spark.read.schema(ARCHIVE_SCHEMA).parquet(staged).select(*ARCHIVE_COLUMNS)
-    if staged_rows.limit(1).count() > 0:
+    filled = {r.job_date for r in staged_rows.select("job_date").distinct().collect()}
+    if filled:
         write_archive(staged_rows, archive_dir)
-    _clear_emptied_dates(spark, archive_dir, touched, staged_rows)
+    for date in set(touched) - filled:
+        _empty_date(spark, archive_dir, date)
     return read_archive(spark, archive_dir)
 
 
-def _clear_emptied_dates(
-    spark: SparkSession, archive_dir: str, touched: DataFrame, staged_rows: DataFrame
-) -> None:
-    """A touched date that ends with no rows (its only job moved to another
-    date) must be emptied too; a dynamic overwrite only replaces dates that
-    receive rows, so write an empty partition set for those dates by
-    overwriting them with the rows they should keep: none."""
-    emptied = touched.join(
-        staged_rows.select("job_date").distinct(),
-        on=touched["job_date"].eqNullSafe(staged_rows["job_date"]),
-        how="left_anti",
-    )
-    if emptied.limit(1).count() == 0:
-        return
-    archive = read_archive(spark, archive_dir)
-    remaining = archive.join(
-        emptied, on=archive["job_date"].eqNullSafe(emptied["job_date"]), how="left_anti"
-    )
-    staged = f"{archive_dir.rstrip('/')}-rebuild-{uuid.uuid4().hex}"
-    remaining.write.mode("overwrite").parquet(staged)
-    rebuilt = spark.read.schema(ARCHIVE_SCHEMA).parquet(staged).select(*ARCHIVE_COLUMNS)
-    _date_partitioned(rebuilt, dynamic=False).parquet(archive_dir)
+def _on_dates(archive: DataFrame, dates: list[dt.date | None]) -> DataFrame:
+    """The rows of some dates (None: the null date); no other date is read."""
+    known = [d for d in dates if d is not None]
+    kept = F.col("job_date").isin(known) if known else F.lit(False)
+    return archive.where(kept | F.col("job_date").isNull() if None in dates else kept)
+
+
+def _empty_date(spark: SparkSession, archive_dir: str, date: dt.date | None) -> None:
+    """Empty the partition of a date whose jobs have all moved to other dates.
+
+    A dynamic overwrite only replaces dates that receive rows, so the date's
+    own folder is overwritten with no rows.
+    """
+    name = "__HIVE_DEFAULT_PARTITION__" if date is None else date.isoformat()
+    none = spark.createDataFrame([], ARCHIVE_SCHEMA).drop("job_date")
+    none.write.mode("overwrite").parquet(f"{archive_dir.rstrip('/')}/job_date={name}")
 
 
 def initialise_archive(spark: SparkSession, rows: DataFrame, archive_dir: str) -> DataFrame:

@@ -30,7 +30,9 @@ def read_stored_catalog(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored catalog, or an empty one when the table does not exist yet."""
     try:
         return spark.read.schema(STORED_CATALOG_SCHEMA).parquet(table_dir).select(*_COLUMNS)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], STORED_CATALOG_SCHEMA)
 
 

@@ -191,3 +191,11 @@ def test_request_paths_are_exact_keys(spark):
         "../vm/monitoring-20250601_100000.csv": "not_found",
         "vm/monitoring-20250601_110000.csv": "parse_failed",
     }
+
+
+def test_a_line_of_many_quotes_does_not_harm_other_files(spark):
+    good = HEADER + "\n2025-06-01 10:00:00,1,1,98,0,1,1,1,1,1,1,0,0\n"
+    quoted = ",".join(['"1"'] * 20_000)
+    files = [("vm-a/monitoring-1.csv", good), ("vm-b/monitoring-2.csv", f"{good}{quoted}\n"), ("vm-c/monitoring-3.csv", f'{good}{quoted},"\n')]
+    rows = samples_from_files(job_files(spark, files)).groupBy("vm_name").count().collect()
+    assert {r.vm_name: r["count"] for r in rows} == {"vm-a": 1, "vm-b": 2}

@@ -172,3 +172,12 @@ def test_run_wall_time(spark):
     assert nine["last_path"] == "vm-b/monitoring-9_1_1767571202.csv"
     eight = got["8"]
     assert (eight["n_open"], eight["last_end_ts"], eight["wall_s"], eight["last_path"]) == (1, None, None, None)
+
+
+def test_positions_of_many_rows_have_no_gaps_or_repeats(spark):
+    rows = spark.range(0, 1_000_000, 1, 16).select(F.xxhash64("id").alias("key"), "id")
+    ranked = global_position(rows, [F.col("key").desc(), F.col("id")])
+    n, distinct, low, high = ranked.agg(F.count("*"), F.countDistinct("position"), F.min("position"), F.max("position")).first()
+    assert (n, distinct, low, high) == (1_000_000, 1_000_000, 1, 1_000_000)
+    pairs = ranked.where("position <= 3 or position > 999997").orderBy("position").collect()
+    assert [r.key for r in pairs] == sorted((r.key for r in pairs), reverse=True)

@@ -125,3 +125,23 @@ def test_capture_folder_reader(spark, tmp_path):
     assert "vm a+bé/monitoring-20250601_100000.csv" in meta
     samples = samples_from_files(read_capture_folder(spark, str(root)))
     assert {r["vm_name"] for r in samples.collect()} == {"vm a+bé", "vm-b"}
+
+
+def test_publishing_leaves_other_dates_as_they_are(spark, tmp_path):
+    archive_dir, staging = fresh(tmp_path, "archive"), fresh(tmp_path, "staging")
+    A.initialise_archive(spark, A.with_job_date(samples_from_files(two_jobs(spark))), archive_dir)
+    untouched = sorted(os.listdir(f"{archive_dir}/job_date=2025-06-01"))
+    moved = HEADER + "\n2025-06-09 08:00:00,1,1,98,0,500,500,500,15.5,1,1,12.5,3\n"
+    batch = samples_from_files(job_files(spark, [("vm-b/monitoring-20250602_080000.csv", moved)]))
+    after = A.publish_jobs(spark, batch, archive_dir, staging)
+    counts = {str(r.job_date): r["count"] for r in after.groupBy("job_date").count().collect()}
+    assert counts == {"2025-06-01": 5, "2025-06-09": 1}
+    assert sorted(os.listdir(f"{archive_dir}/job_date=2025-06-01")) == untouched
+
+
+def test_csv_writes_very_large_memory(spark, tmp_path):
+    body = HEADER + "\n2025-06-01 10:00:00,1,1,98,-0.2,1e30,5.5,1,1,1,1,0,0\n"
+    out = fresh(tmp_path, "csv")
+    write_job_csv(samples_from_files(job_files(spark, [("vm-a/monitoring-1_1_1748772000.csv", body)])), out)
+    fields = read_job_csv_lines(spark, out).first()["line"].split(",")
+    assert float(fields[5]) == 1e30 and fields[4] == "0" and fields[6] == "6"

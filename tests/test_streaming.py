@@ -9,13 +9,16 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from builders import SWAP, iostat, polls, probes, ts, vm_stat
+from builders import HEADER, SWAP, iostat, job_files, polls, probes, ts, vm_stat
 from fleetgauge.operators import diagnostics as D
 from fleetgauge.operators import probes as Pr
 from fleetgauge.operators import sessions as S
-from fleetgauge.schema import POLLS_SCHEMA, PROBES_SCHEMA
+from fleetgauge.schema import COMPLETIONS_SCHEMA, POLLS_SCHEMA, PROBES_SCHEMA
+from fleetgauge.sinks.archive import read_archive
 from fleetgauge.streaming import jobs as J
+from fleetgauge.streaming.sources import latest_version, write_version
 
 T0 = ts("2026-01-05 00:00:00")
 # A made-up VM whose single row, far in the future, moves event time past every other row.
@@ -225,3 +228,37 @@ def test_stream_stall_alerts_equal_batch(spark, tmp_path, poll_rows, probe_rows)
     got = alerts(spark.read.parquet(f"{run}/out"))
     assert got == alerts(S.reading_stalls(p, r, 2))
     assert got and any(t[3] is None for t in got)
+
+
+def test_a_file_that_arrives_after_the_start_is_published(spark, tmp_path):
+    folders = {name: str(tmp_path / name) for name in ("completions", "files", "archive", "staging", "checkpoint")}
+
+    def file_arrives(vm):
+        body = HEADER + "\n2026-01-05 00:00:00,1,1,98,0,1,1,1,1,1,1,0,0\n"
+        job_files(spark, [(f"{vm}/monitoring-20260105_000000.csv", body)]).write.mode("append").parquet(folders["files"])
+
+    def job_ends(vm):
+        spark.createDataFrame([(vm, T0)], COMPLETIONS_SCHEMA).write.mode("append").parquet(folders["completions"])
+
+    file_arrives("vm-a")
+    job_ends("vm-a")
+    query = J.start_stream_publish_completed(
+        spark, folders["completions"], lambda: spark.read.parquet(folders["files"]), folders["archive"], folders["staging"], folders["checkpoint"]
+    )
+    try:
+        query.processAllAvailable()
+        file_arrives("vm-b")
+        job_ends("vm-b")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r.vm_name for r in read_archive(spark, folders["archive"]).collect()) == ["vm-a", "vm-b"]
+
+
+def test_a_version_without_rows_is_the_latest(spark, tmp_path):
+    table, schema = str(tmp_path / "view"), T.StructType([T.StructField("id", T.LongType())])
+    assert latest_version(spark, table, schema).collect() == []
+    write_version(spark.range(3), table, 0)
+    write_version(spark.range(0), table, 1)
+    assert latest_version(spark, table, schema).collect() == []
+    assert latest_version(spark, table, schema, before=1).count() == 3
