@@ -29,9 +29,10 @@ def file_outcomes(job_files: DataFrame) -> DataFrame:
 def classify_requests(requests: DataFrame, job_files: DataFrame) -> DataFrame:
     """Every request row with ``status``: ok, parse_failed or not_found.
 
-    One bad file only affects its own requests.
+    One bad file only affects its own requests.  Only requested files are
+    parsed.
     """
-    outcomes = file_outcomes(job_files)
+    outcomes = file_outcomes(job_files.join(requests.select("path").distinct(), on="path", how="left_semi"))
     return requests.join(outcomes, on="path", how="left").withColumn(
         "status", F.coalesce(F.col("status"), F.lit(NOT_FOUND))
     )

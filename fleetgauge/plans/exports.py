@@ -183,7 +183,7 @@ def export_chart_rows(spark: SparkSession, folder: str) -> DataFrame:
 def capture_jobs_from_probes_to(spark: SparkSession, probes: DataFrame, polls: DataFrame, out: str) -> DataFrame:
     """Turn fleet probes and polls into job-keyed samples (``out/samples``)
     and one collector-format CSV per detected job (``out/csv``)."""
-    readings = Pr.distinct_readings(probes)
+    readings = _staged(spark, Pr.distinct_readings(probes), f"{out}/readings")
     sessions = S.job_ids(S.job_sessions(polls))
     samples = _staged(
         spark, S.assign_readings_to_jobs(readings, sessions), f"{out}/samples", SAMPLES_SCHEMA
@@ -211,7 +211,7 @@ def recover_missing_captures_to(
     missing = S.reconcile_sessions_files(sessions, listed_files(job_files)).where(
         F.col("status") == "session_only"
     )
-    readings = Pr.distinct_readings(probes)
+    readings = _staged(spark, Pr.distinct_readings(probes), f"{out}/readings")
     assigned = S.assign_readings_to_jobs(readings, sessions)
     recovered = _staged(
         spark,

@@ -470,6 +470,8 @@ def saturation_processor(cores: float, min_len: int, quiet_us: int) -> type[Proc
 
         def reading(self, ts: int, row: dict) -> None:
             load1 = row["load1"] or 0.0
+            if self.s["run"] is not None and ts >= self.s["quiet_at"]:
+                self._close()  # whether or not the watermark has passed the silence yet
             run = self.s["run"]
             if load1 >= cores:
                 if run is None:

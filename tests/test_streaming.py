@@ -19,6 +19,7 @@ from fleetgauge.schema import COMPLETIONS_SCHEMA, POLLS_SCHEMA, PROBES_SCHEMA
 from fleetgauge.sinks.archive import read_archive
 from fleetgauge.streaming import jobs as J
 from fleetgauge.streaming.sources import latest_version, write_version
+from fleetgauge.streaming.timeline import saturation_processor
 
 T0 = ts("2026-01-05 00:00:00")
 # A made-up VM whose single row, far in the future, moves event time past every other row.
@@ -262,3 +263,19 @@ def test_a_version_without_rows_is_the_latest(spark, tmp_path):
     write_version(spark.range(0), table, 1)
     assert latest_version(spark, table, schema).collect() == []
     assert latest_version(spark, table, schema, before=1).count() == 3
+
+
+def saturated_runs(quiet_calls):
+    """Episodes of made-up readings around a silence, with the watermark
+    announced during it or not."""
+    processor = saturation_processor(14.0, 2, 60_000_000)("vm-a", None)
+    for second in (0, 6, 12, 90, 96, 102):
+        processor.reading(second * 1_000_000, {"load1": 15.0})
+        if quiet_calls:
+            processor.on_quiet(second * 1_000_000 + (75_000_000 if second == 12 else 0))
+    processor.reading(108_000_000, {"load1": 1.0})
+    return [e["n_readings"] for e in processor.out]
+
+
+def test_a_long_silence_ends_an_episode_whatever_the_batches():
+    assert saturated_runs(True) == saturated_runs(False) == [3, 3]
