@@ -161,10 +161,14 @@ def test_stream_readings_and_windows_equal_batch(spark, tmp_path, probe_rows):
     def start_plain(s, cp, run):
         return J.start_stream_readings(spark, s["probes"], f"{run}/out", cp, available_now=True, files_per_trigger=1)
 
+    # Made-up late arrivals: a day later one capture comes again and one for the first time.
+    late = [(*probe_rows[2][:7], at(90_000)), ("vm-late", *probe_rows[2][1:7], at(90_000))]
+    fresh = [("vm-a", at(200_000), *probe_rows[2][2:7], at(80_000))]
+    probe_rows = [*probe_rows, *fresh, *late]
     run = run_two_phases(spark, tmp_path, {"probes": (probe_rows, PROBES_SCHEMA)}, start_plain)
     distinct = Pr.assemble_readings(Pr.distinct_probes(spark.createDataFrame(probe_rows, PROBES_SCHEMA)))
     cols = ["vm_name", "ts", "timestamp", "cpu_user", "memory_used_mb", "load1", "swap_used_mb"]
-    assert rows_of(spark.read.parquet(f"{run}/out"), cols) == rows_of(distinct, cols)
+    assert rows_of(J.read_readings(spark, f"{run}/out"), cols) == rows_of(distinct, cols)
 
 
 def test_stream_job_summary_and_open_jobs(spark, tmp_path, poll_rows, probe_rows):
