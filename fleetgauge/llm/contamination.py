@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from fleetgauge.llm.graph import keep_texts
+
 _MARKS = string.punctuation.encode()
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MATCH, _MISS, _GAP = 2, -1, 1
@@ -201,13 +203,7 @@ def without_copies(
     Settings are those of :func:`find_copies`.  Each row is judged by its own
     text where it is read, so ids may repeat or be null and no text is moved.
     """
-    at = docs.columns.index("text")
     kept = docs
     for seeds in _seeded(docs.select(F.col("text").cast("string")), benchmark, gram, run, block_words):
-
-        def clean(batches: Iterator[pa.RecordBatch], seeds=seeds) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array([next(_matches(seeds.value, t.as_py(), least), None) is None for t in batch.column(at)], pa.bool_()))
-
-        kept = kept.mapInArrow(clean, docs.schema)
+        kept = keep_texts(kept, lambda seeds=seeds: lambda text: next(_matches(seeds.value, text, least), None) is None)
     return kept

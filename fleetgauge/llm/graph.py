@@ -1,8 +1,12 @@
-"""Connected components, over a distributed edge table and within one task."""
+"""What the text operators share: staged tables, rows filtered by their text,
+and connected components, over a distributed edge table and within one task."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +25,24 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keep_texts(docs: DataFrame, judge: Callable[[], Callable[[str | None], bool]]) -> DataFrame:
+    """The rows of ``docs``, in all their columns, whose ``text`` passes a test.
+
+    ``judge`` makes the test, once per task.  Rows leave in small slices, so a
+    task holds its texts about once.
+    """
+    at = docs.columns.index("text")
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = judge()
+        for batch in batches:
+            for start in range(0, len(batch), 512):
+                part = batch.slice(start, 512)
+                yield part.filter(pa.array([passes(t.as_py()) for t in part.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(each, docs.schema)
+
+
 def _from_hub(edges: DataFrame, keep_larger: bool) -> DataFrame:
     """Point neighbours of every node at the smallest node next to it.
 

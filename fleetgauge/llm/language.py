@@ -10,16 +10,19 @@ counts alike.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.graph import keep_texts
+
 UNKNOWN = "und"
 _LEVEL = 6  # lower levels skip most of the short matches that tell languages apart
 _SHORT = 300
+_BLOCK = 4_096
 _WORD = re.compile(rb"[^ ]+")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -81,7 +84,7 @@ class _Encoders:
         return sizes[0][1], lead
 
 
-def classify(docs: DataFrame, dictionaries: dict[str, bytes], block_bytes: int = 4_096) -> DataFrame:
+def classify(docs: DataFrame, dictionaries: dict[str, bytes], block_bytes: int = _BLOCK) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to each row of ``docs``, judged by its
     whole ``text`` alone.
 
@@ -106,5 +109,14 @@ def classify(docs: DataFrame, dictionaries: dict[str, bytes], block_bytes: int =
 def keep_recognised(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = 0.001) -> DataFrame:
     """The rows of ``docs`` whose language is clear: those without letters and
     those where the best dictionary leads by less than ``margin`` go."""
-    judged = classify(docs.select("text", F.struct("*").alias("row")), dictionaries)
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= margin)).select("row.*")
+
+    def judge() -> Callable[[str | None], bool]:
+        encoders = _Encoders(dictionaries, _BLOCK)
+
+        def clear(text: str | None) -> bool:
+            lang, lead = encoders.best(text)
+            return lang != UNKNOWN and lead >= margin
+
+        return clear
+
+    return keep_texts(docs, judge)
