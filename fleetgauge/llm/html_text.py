@@ -1,9 +1,9 @@
 """The main text of web pages, told from what surrounds it.
 
 Markup says where the text of most pages stands: inside ``article`` or
-``main``, and outside menus, adverts and the like.  Where a page marks no main
-part, its lines are compared with those of the pages next to it by URL on the
-same host: lines that both share, in order, belong to the site and go.
+``main``, and outside menus, adverts and the like.  What is left of a page is
+compared with the pages next to it by URL on the same host: lines that both
+share, in order, belong to the site and go.
 """
 
 from __future__ import annotations
@@ -115,29 +115,41 @@ def common_lines(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes and lengths of each page's blocks, and whether it marks a main part."""
+    for batch in batches:
+        marked, lines, sizes = [], [], []
+        for html in batch.column(2):
+            main, rest = page_blocks(html.as_py())
+            marked.append(bool(main))
+            lines.append([xxhash.xxh64_intdigest(block.encode("utf-8", "replace")) >> 1 for block in main or rest])
+            sizes.append([len(block) for block in main or rest])
+        columns = [pa.array(marked, pa.bool_()), pa.array(lines, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int32()))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["url", "row", "marked", "lines", "sizes"])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), 512):
             part = batch.slice(at, 512)
-            pages = [page_blocks(h.as_py()) for h in part.column(2)]
-            loose = [[xxhash.xxh64_intdigest(line.encode("utf-8", "replace")) >> 1 for line in rest] for _, rest in pages]
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), pa.array([main or rest for main, rest in pages], pa.list_(pa.string())), pa.array(loose, pa.list_(pa.int64()))],
-                ["page_id", "url", "blocks", "loose"],
-            )
+            blocks = [main or rest for main, rest in (page_blocks(html.as_py()) for html in part.column(3))]
+            yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(blocks, pa.list_(pa.string()))], ["page_id", "url", "row", "blocks"])
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Lines that a page shares with the one before it, for both of them.  Two
-    pages that are the same throughout say nothing about the site."""
+    pages that are the same throughout say nothing about the site, nor do main
+    parts that share most of their text: they are versions of one article."""
     for batch in batches:
         rows, lines = [], []
-        for page, own, before, theirs in zip(*(c.to_pylist() for c in batch.columns)):
+        for marked, page, own, sizes, before, theirs, their_sizes in zip(*(c.to_pylist() for c in batch.columns)):
             if own != theirs and (shared := common_lines(own, theirs)):
                 mine, other = zip(*shared)
+                if marked and 2 * sum(sizes[i] for i in mine) > max(sum(sizes), sum(their_sizes)):
+                    continue
                 rows += [page, before]
                 lines += [list(mine), list(other)]
-        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(lines, pa.list_(pa.int32()))], ["of", "shared"])
+        yield pa.RecordBatch.from_arrays([pa.array(rows, batch.schema.field("row").type), pa.array(lines, pa.list_(pa.int32()))], ["of", "shared"])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -146,23 +158,28 @@ def extract_text(pages: DataFrame) -> DataFrame:
     ``text`` joins the blocks of the main part in page order by line breaks,
     with character references decoded and white space within a block turned
     into single spaces.  It is empty if nothing is left or ``html`` is null.
-    Pages without a host are compared with each other.
+    Pages are compared with the nearest that mark a main part, or do not, as
+    they do.  Pages without a host are compared with each other.
     """
     kinds = ", ".join(f"{c} {pages.schema[c].dataType.simpleString()}" for c in ("page_id", "url"))
-    read = pages.select("page_id", "url", F.col("html").cast("string")).mapInArrow(_read, f"{kinds}, blocks array<string>, loose array<bigint>")
-    read = stage(read.withColumn("row", F.monotonically_increasing_id()), "page-blocks")
-
-    # Only line hashes of pages without a marked main part are sorted.
-    host = F.coalesce(F.lower(F.regexp_extract(F.col("url").cast("string"), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
-    path = F.coalesce(F.regexp_extract(F.col("url").cast("string"), r"^(?:[a-zA-Z][\w+.-]*://[^/?#]*)?([^?#]*)", 1), F.lit(""))
-    loose = read.where(F.size("loose") > 0).select(host.alias("host"), path.alias("path"), "row", "loose")
-    loose = stage(loose.repartitionByRange("host", "path", "row").withColumn("part", F.spark_partition_id()), "page-order")
-    pairs = with_previous(loose, ["host"], ["path", "row"], F.col("part"), ["row", "loose"]).where("has_prev")
-    shared = pairs.select("row", "loose", "prev_row", "prev_loose").mapInArrow(_difference, "of bigint, shared array<int>")
+    known = "struct<page: bigint, html: bigint>"
+    row = F.struct(F.xxhash64("page_id", "url").alias("page"), F.xxhash64("html").alias("html")).alias("row")
+    html = F.col("html").cast("string")
+
+    # Pages are read twice, so that their texts are written once only.
+    read = pages.select(F.col("url").cast("string"), row, html)
+    read = stage(read.mapInArrow(_lines, f"url string, row {known}, marked boolean, lines array<bigint>, sizes array<int>"), "page-lines")
+
+    # Only line hashes and lengths are sorted.
+    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
+    path = F.coalesce(F.regexp_extract("url", r"^(?:[a-zA-Z][\w+.-]*://[^/?#]*)?([^?#]*)", 1), F.lit(""))
+    lines = read.where(F.size("lines") > 0).select(host.alias("host"), "marked", path.alias("path"), "row", "lines", "sizes")
+    lines = stage(lines.repartitionByRange("host", "marked", "path", "row").withColumn("part", F.spark_partition_id()), "page-order")
+    pairs = with_previous(lines, ["host", "marked"], ["path", "row"], F.col("part"), ["row", "lines", "sizes"]).where("has_prev")
+    shared = pairs.select("marked", "row", "lines", "sizes", "prev_row", "prev_lines", "prev_sizes").mapInArrow(_difference, f"of {known}, shared array<int>")
     shared = shared.groupBy("of").agg(F.flatten(F.collect_list("shared")).alias("shared"))
 
-    own = F.expr("filter(blocks, (block, i) -> not coalesce(array_contains(shared, i), false))")
-    marked = read.where(F.size("loose") == 0).withColumn("kept", F.col("blocks"))
-    differed = read.where(F.size("loose") > 0).join(shared, F.col("row") == F.col("of"), "left").withColumn("kept", own)
-    columns = ["page_id", "url", F.array_join("kept", "\n").alias("text")]
-    return marked.select(*columns).union(differed.select(*columns)).withColumn("n_chars", F.length("text").cast("bigint"))
+    kept = F.expr("filter(blocks, (block, i) -> not coalesce(array_contains(shared, i), false))")
+    texts = pages.select("page_id", "url", row, html).mapInArrow(_blocks, f"{kinds}, row {known}, blocks array<string>")
+    texts = texts.join(shared, F.col("row") == F.col("of"), "left")
+    return texts.select("page_id", "url", F.array_join(kept, "\n").alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
