@@ -23,6 +23,7 @@ UNKNOWN = "und"
 _LEVEL = 6  # lower levels skip most of the short matches that tell languages apart
 _SHORT = 300
 _BLOCK = 4_096
+_FULL_MARGIN = 150  # bytes from which a text has to lead by the whole margin
 _WORD = re.compile(rb"[^ ]+")
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -106,16 +107,23 @@ def classify(docs: DataFrame, dictionaries: dict[str, bytes], block_bytes: int =
     return kept.mapInArrow(each, f"{fields}, lang_pred string, score double")
 
 
-def keep_recognised(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = 0.001) -> DataFrame:
+def keep_recognised(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = 0.05) -> DataFrame:
     """The rows of ``docs`` whose language is clear: those without letters and
-    those where the best dictionary leads by less than ``margin`` go."""
+    those where the best dictionary leads by less than ``margin`` go.
+
+    Texts in a known language mostly lead by 0.1 or more, random letters and
+    other languages by less than 0.05.  A few words lead by less: below 150
+    bytes of letters the margin shrinks in proportion.
+    """
 
     def judge() -> Callable[[str | None], bool]:
         encoders = _Encoders(dictionaries, _BLOCK)
 
         def clear(text: str | None) -> bool:
             lang, lead = encoders.best(text)
-            return lang != UNKNOWN and lead >= margin
+            if lang == UNKNOWN or lead >= margin:
+                return lang != UNKNOWN
+            return 0 < lead >= margin * len(_plain(text)) / _FULL_MARGIN
 
         return clear
 

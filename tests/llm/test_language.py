@@ -49,6 +49,17 @@ def test_unclear_texts_go_with_all_other_columns_kept(spark):
     assert len(rows) >= 0.98 * 600
 
 
+def test_junk_and_unseen_languages_go(spark):
+    docs = made_up_docs(spark)
+    known = learn_dictionaries(docs.where("lang != 'cc'"), F.lit(True))
+    # Random letters, made up for the test.
+    junk = [(1000 + i, "".join(DRAW.choices("abcdefghijklmnopqrstuvwxyz    ", k=DRAW.choice([60, 200, 1500]))), None, "x") for i in range(300)]
+    left = [r.doc_id for r in keep_recognised(docs.where("doc_id < 600 and lang is not null").union(spark.createDataFrame(junk, SCHEMA)), known).collect()]
+    assert sum(i >= 1000 for i in left) <= 0.05 * 300
+    assert sum(i < 600 and i % 3 == 2 for i in left) <= 0.1 * 200
+    assert sum(i < 600 and i % 3 < 2 for i in left) >= 0.98 * sum(i % 3 < 2 and i % 7 > 0 for i in range(600))
+
+
 def test_nothing_to_learn_from(spark):
     docs = made_up_docs(spark)
     assert learn_dictionaries(docs.where("false"), F.lit(True)) == {}
