@@ -173,11 +173,40 @@ def _runs(least_words: int):
     return each
 
 
+def _uncovered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The paragraphs of each document that none of its removed lines touches."""
+    for batch in batches:
+        for i in range(len(batch)):
+            chunks, gone = batch.column(1)[i].values, batch.column(2)[i].values
+            if gone is not None:
+                starts, ends = (np.sort(gone.field(c).to_numpy()) for c in ("first", "end"))
+                # Lines do not overlap: only the first that ends after a paragraph's start can touch it.
+                after = np.searchsorted(ends, chunks.field("first").to_numpy(), side="right")
+                free = np.r_[starts, np.iinfo(np.int32).max][after] >= chunks.field("end").to_numpy()
+                chunks = chunks.filter(pa.array(free))
+            doc = batch.column(0).take(pa.array(np.full(len(chunks), i)))
+            yield pa.RecordBatch.from_arrays([doc, *chunks.flatten()], ["doc", "first", "end", "content"])
+
+
 def _document() -> Column:
     """What tells documents apart: ids may repeat or be null."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def _surplus(places: DataFrame, similar: DataFrame | None = None) -> DataFrame:
+    """All places but the first of each group of equal or ``similar`` paragraphs."""
+    copies = places.groupBy("content").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "first")).alias("at"))
+    if similar is None:
+        copies = copies.where("copies > 1").select(F.col("content").alias("copy"), F.col("content").alias("group"), F.col("at").alias("kept_at"))
+    else:
+        copies = copies.join(similar, F.col("content") == F.col("node"), "left").where("copies > 1 or node is not null")
+        copies = stage(copies.select("content", "at", F.coalesce("component", "content").alias("group")), "paragraph-copies")
+        kept = copies.groupBy(F.col("group").alias("of")).agg(F.min("at").alias("kept_at"))
+        copies = copies.join(kept, F.col("group") == F.col("of")).select(F.col("content").alias("copy"), "group", "kept_at")
+    surplus = places.join(copies, F.col("content") == F.col("copy")).where(~F.struct("doc", "first").eqNullSafe(F.col("kept_at")))
+    return surplus.select("doc", "first", "end", F.col("kept_at.doc.doc_id").alias("kept"), "group")
+
+
 def _repeats(docs: DataFrame, width: int = 5, least: float = 0.8, least_words: int = 18) -> DataFrame:
     """:func:`repeated_passages` with each document as a struct of id and text hash."""
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -207,18 +236,15 @@ def _repeats(docs: DataFrame, width: int = 5, least: float = 0.8, least_words: i
     )
     similar = components(stage(links, "paragraph-links"))
 
-    copies = parts.groupBy("content").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "first")).alias("at"))
-    copies = copies.join(similar, F.col("content") == F.col("node"), "left").where("copies > 1 or node is not null")
-    copies = stage(copies.select("content", "at", F.coalesce("component", "content").alias("group")), "paragraph-copies")
-    kept = copies.groupBy(F.col("group").alias("of")).agg(F.min("at").alias("kept"))
-    copies = copies.join(kept, F.col("group") == F.col("of")).select(F.col("content").alias("copy"), "group", "kept")
-    spans = (
-        parts.select("doc", "first", "end", "content")
-        .join(copies, F.col("content") == F.col("copy"))
-        .where(~F.struct("doc", "first").eqNullSafe(F.col("kept")))
-        .groupBy("doc")
-        .agg(F.collect_set(F.struct("first", "end", F.col("kept.doc.doc_id").alias("kept"), "group")).alias("spans"))
-    )
+    # Lines come first: a copy inside a line that goes cannot be the one that stays.
+    removed = stage(_surplus(parts.where(F.size("bands") > 0), similar), "paragraph-lines")
+    chunks = parts.where(F.size("bands") == 0).select("doc", "first", "end", "content")
+    repeated = chunks.groupBy(F.col("content").alias("copy")).count().where("count > 1")
+    repeated = chunks.join(repeated, F.col("content") == F.col("copy")).groupBy("doc").agg(F.collect_list(F.struct("first", "end", "content")).alias("chunks"))
+    gone = removed.groupBy(F.col("doc").alias("of")).agg(F.collect_list(F.struct("first", "end")).alias("gone"))
+    places = repeated.join(gone, F.col("doc") == F.col("of"), "left").select("doc", "chunks", "gone")
+    places = stage(places.mapInArrow(_uncovered, f"{known}, first int, end int, content bigint"), "paragraph-places")
+    spans = removed.union(_surplus(places)).groupBy("doc").agg(F.collect_set(F.struct("first", "end", "kept", "group")).alias("spans"))
     return spans.mapInArrow(_runs(least_words), f"{known}, first_word bigint, end_word bigint, kept_doc_id {kind}, component_id bigint")
 
 

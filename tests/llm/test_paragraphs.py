@@ -74,6 +74,19 @@ def test_a_document_of_repeats_alone_goes(spark):
     assert [(r.doc_id, r.text) for r in left] == [(1, text)]
 
 
+def test_a_passage_stays_somewhere_when_the_line_around_it_goes(spark):
+    rows, passages = [], []
+    for i in range(0, 60, 10):
+        line, passage = prose(400).split(), prose(40)
+        passages.append(passage.split())
+        longer = " ".join([*line[:200], passage, *line[200:]])
+        rows += [(i + 1, " ".join(line), "", ""), (i + 5, f"{prose(30)}\n{longer}", "", ""), (i + 7, f"{prose(300)} {passage} {prose(300)}", "", "")]
+    left = {r.doc_id: r.text for r in without_repeats(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for i, passage in enumerate(passages):
+        assert len(left[10 * i + 5].split()) == 30
+        assert " ".join(passage) in left[10 * i + 7]
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert repeated_passages(docs).collect() == [] == without_repeats(docs).collect()
