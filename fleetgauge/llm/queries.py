@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.llm import contamination, html_text, language, mixing, paragraphs, quality, simhash, vectors
+from fleetgauge.llm import contamination, divergence, filter_audit, html_text, language, mixing, paragraphs, quality, simhash, vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +63,17 @@ def near_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of documents that copy a benchmark item."""
     return contamination.find_copies(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document, and whether it is near enough to its language."""
+    docs = table(spark, folder, "documents")
+    judged = divergence.judge_quality(docs, divergence.learn_references(docs))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "class_distance", "word_distance"
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove at each step of all their orders, per language."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"), F.col("lang"))
