@@ -32,7 +32,7 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def _job_rows(samples: DataFrame, cores: int = DEFAULT_CORES) -> DataFrame:
+def job_rows(samples: DataFrame, cores: int = DEFAULT_CORES) -> DataFrame:
     """Every per-job figure in one grouped pass (partial aggregation per task):
     the summary columns plus ``day`` (date of the seq-0 ts), ``swapped`` and
     ``saturated``."""
@@ -73,7 +73,7 @@ def job_summary(samples: DataFrame) -> DataFrame:
     last row's elapsed time; CPU peaks leave out rows whose CPU columns hold
     load averages.
     """
-    return _job_rows(samples).select(*SUMMARY_COLUMNS)
+    return job_rows(samples).select(*SUMMARY_COLUMNS)
 
 
 def cpu_hotspots(samples: DataFrame, user_pct: float = 80.0, system_pct: float = 30.0) -> DataFrame:
@@ -201,7 +201,7 @@ def jobs_by_day(samples: DataFrame, cores: int = DEFAULT_CORES) -> DataFrame:
     """Job summaries with ``day`` (date of the seq-0 row's ts) and two flags:
     ``swapped`` (any sample with swap in use) and ``saturated`` (any sample
     with load1 at or above ``cores``).  Jobs whose first ts is null are left out."""
-    return _job_rows(samples, cores).where(F.col("day").isNotNull())
+    return job_rows(samples, cores).where(F.col("day").isNotNull())
 
 
 def daily_fleet_usage(samples: DataFrame, cores: int = DEFAULT_CORES) -> DataFrame:

@@ -464,12 +464,13 @@ FROM polls GROUP BY vm_name"""
 
 SESSION_ROWS = r"""
 p AS (SELECT DISTINCT vm_name, ts, active, run_id, run_number FROM polls),
-e AS (SELECT *, coalesce(lag(active) OVER (PARTITION BY vm_name ORDER BY ts), false) AS prev FROM p),
+e AS (SELECT *, coalesce(lag(active) OVER (
+        PARTITION BY vm_name ORDER BY ts, active, run_id DESC NULLS LAST, run_number DESC NULLS LAST), false) AS prev FROM p),
 edges AS (
   SELECT vm_name, ts, run_id, run_number, CASE WHEN active THEN 'start' ELSE 'stop' END AS edge
   FROM e WHERE active <> prev
 ),
-b AS (SELECT *, lead(ts) OVER (PARTITION BY vm_name ORDER BY ts) AS next_ts FROM edges),
+b AS (SELECT *, lead(ts) OVER (PARTITION BY vm_name ORDER BY ts, edge DESC) AS next_ts FROM edges),
 sessions AS (
   SELECT b.vm_name, b.ts AS start_ts, b.next_ts AS end_ts,
          (SELECT CAST(count(*) AS BIGINT) FROM p
@@ -749,6 +750,128 @@ SELECT path,
 FROM labelled GROUP BY path"""
 )
 
+# Every distinct capture as a reading, and in the job open on its VM at that time.
+CAPTURED_ROWS = f"""
+captures AS (SELECT DISTINCT vm_name, ts, iostat_text, vm_stat_text, loadavg_text, swap_text, page_size FROM probes),
+readings AS (
+  SELECT vm_name, ts, strftime(ts, '%Y-%m-%d %H:%M:%S') AS timestamp,
+    {_cpu(10)} AS cpu_user, {_cpu(11)} AS cpu_system, {_cpu(12)} AS cpu_idle, 0.0 AS cpu_nice,
+    {_mb(_pages('Pages active', 3) + ' + ' + _pages('Pages wired down', 4))} AS memory_used_mb,
+    {_mb(_pages('Pages free', 3))} AS memory_free_mb,
+    {_mb(_pages('Pages inactive', 3))} AS memory_cached_mb,
+    {_lenient_expr(_ws_field('loadavg_text', 2))} AS load1,
+    {_lenient_expr(_ws_field('loadavg_text', 3))} AS load5,
+    {_lenient_expr(_ws_field('loadavg_text', 4))} AS load15,
+    {_lenient_expr("replace(" + _ws_field('swap_text', 4) + ", 'M', '')")} AS swap_used_mb,
+    {_lenient_expr("replace(" + _ws_field('swap_text', 7) + ", 'M', '')")} AS swap_free_mb
+  FROM captures
+),
+captured AS (
+  SELECT j.path, row_number() OVER (PARTITION BY j.path ORDER BY r.ts, {", ".join("r." + g for g in _GAUGES)}) - 1 AS seq, r.*
+  FROM readings r JOIN job_ids j
+    ON j.vm_name = r.vm_name AND r.ts >= j.start_ts AND (j.end_ts IS NULL OR r.ts < j.end_ts)
+)"""
+
+BUILD_JOB_HISTORY_SQL = (
+    SAMPLES_PREFIX
+    + ","
+    + SESSION_ROWS
+    + ","
+    + CAPTURED_ROWS
+    + f""",
+copies AS (
+  SELECT path, seq, vm_name, timestamp, ts, {", ".join(_GAUGES)}, 'file' AS source, 1 AS place FROM samples
+  UNION ALL
+  SELECT path, seq, vm_name, timestamp, ts, {", ".join(_GAUGES)}, 'archive', 2 FROM archive_samples
+  UNION ALL
+  SELECT path, seq, vm_name, timestamp, ts, {", ".join(_GAUGES)}, 'probes', 3 FROM captured
+),
+sizes AS (SELECT path, source, place, count(*) AS n FROM copies GROUP BY ALL)
+SELECT c.* EXCLUDE (place) FROM copies c
+WHERE c.source = (SELECT s.source FROM sizes s WHERE s.path = c.path ORDER BY s.n DESC, s.place LIMIT 1)"""
+)
+
+REPAIR_JOB_CAPTURES_SQL = (
+    SAMPLES_PREFIX
+    + rf""",
+cpu_sets AS (
+  SELECT DISTINCT vm_name, date_trunc('second', ts) AS second, {_cpu(-6)} AS u, {_cpu(-5)} AS s, {_cpu(-4)} AS i
+  FROM probes WHERE len({_LAST_IOSTAT_FIELDS}) >= 6
+),
+swap_sets AS (
+  SELECT DISTINCT vm_name, date_trunc('second', ts) AS second,
+    {_lenient_expr("regexp_replace(regexp_extract(swap_text, 'used =\\s*(\\S*)', 1), 'M$', '')")} AS used,
+    {_lenient_expr("regexp_replace(regexp_extract(swap_text, 'free =\\s*(\\S*)', 1), 'M$', '')")} AS free
+  FROM probes WHERE contains(swap_text, 'used =') AND contains(swap_text, 'free =')
+),
+cpu AS (SELECT vm_name, second, any_value(u) AS u, any_value(s) AS s, any_value(i) AS i FROM cpu_sets GROUP BY 1, 2 HAVING count(*) = 1),
+swap AS (SELECT vm_name, second, any_value(used) AS used, any_value(free) AS free FROM swap_sets GROUP BY 1, 2 HAVING count(*) = 1),
+mended AS (
+  SELECT f.* REPLACE (
+      coalesce(c.u, f.cpu_user) AS cpu_user, coalesce(c.s, f.cpu_system) AS cpu_system, coalesce(c.i, f.cpu_idle) AS cpu_idle,
+      coalesce(w.used, f.swap_used_mb) AS swap_used_mb, coalesce(w.free, f.swap_free_mb) AS swap_free_mb),
+    coalesce(c.u <> f.cpu_user OR c.s <> f.cpu_system OR c.i <> f.cpu_idle, false)
+      OR coalesce(w.used <> f.swap_used_mb OR w.free <> f.swap_free_mb, false) AS repaired
+  FROM samples f
+  LEFT JOIN cpu c ON c.vm_name = f.vm_name AND c.second = f.ts
+  LEFT JOIN swap w ON w.vm_name = f.vm_name AND w.second = f.ts
+)
+SELECT * FROM mended"""
+)
+
+CAPTURE_DELIVERY_AUDIT_SQL = (
+    SAMPLES_PREFIX
+    + ","
+    + SESSION_ROWS
+    + ","
+    + CAPTURED_ROWS
+    + """,
+events AS (SELECT DISTINCT vm_name, ts FROM completions),
+counted AS (
+  SELECT j.vm_name, j.start_ts, j.end_ts, j.path,
+    (SELECT count(*) FROM events e WHERE e.vm_name = j.vm_name AND e.ts >= j.start_ts AND NOT EXISTS (
+       SELECT 1 FROM job_ids k WHERE k.vm_name = j.vm_name AND k.start_ts > j.start_ts AND k.start_ts <= e.ts)) AS n_events,
+    (SELECT count(*) FROM captured c WHERE c.path = j.path) AS captured_rows,
+    (SELECT count(*) FROM samples s WHERE s.path = j.path) AS filed_rows,
+    (SELECT count(*) FROM archive_samples a WHERE a.path = j.path) AS archived_rows
+  FROM job_ids j
+)
+SELECT *, CASE WHEN archived_rows > 0 AND captured_rows <= archived_rows AND filed_rows <= archived_rows THEN 'archived'
+               WHEN archived_rows > 0 THEN 'stale' WHEN filed_rows > 0 THEN 'unpublished'
+               WHEN captured_rows > 0 THEN 'recoverable' ELSE 'lost' END AS state
+FROM counted"""
+)
+
+POOL_WEEKLY_TREND_SQL = (
+    SAMPLES_PREFIX
+    + JOB_SUMMARY_ROWS
+    + f""",
+weekly AS (
+  SELECT {_POOL} AS pool, CAST(date_trunc('week', day) AS DATE) AS week, count(*) AS n_jobs,
+         median(duration_s) AS median_duration_s, median(peak_used_gb) AS median_peak_used_gb, median(peak_load1) AS median_peak_load1
+  FROM summary WHERE day IS NOT NULL GROUP BY ALL
+)
+SELECT w.*,
+       CASE WHEN b.median_duration_s > 0 THEN w.median_duration_s / b.median_duration_s END AS duration_ratio,
+       CASE WHEN b.median_peak_used_gb > 0 THEN w.median_peak_used_gb / b.median_peak_used_gb END AS used_ratio,
+       CASE WHEN b.median_peak_load1 > 0 THEN w.median_peak_load1 / b.median_peak_load1 END AS load_ratio
+FROM weekly w LEFT JOIN weekly b ON b.pool = w.pool AND b.week = w.week - 7"""
+)
+
+LEAK_SUSPECTS_SQL = (
+    SAMPLES_PREFIX
+    + f""",
+fits AS (
+  SELECT path, any_value(vm_name) AS vm_name, count(*) AS n_samples,
+         round(regr_slope(memory_used_mb / 1024, epoch_us(ts) / 3.6e9), 4) AS gb_per_hour,
+         round(regr_r2(memory_used_mb / 1024, epoch_us(ts) / 3.6e9), 4) AS r2
+  FROM samples WHERE ts IS NOT NULL GROUP BY path
+)
+SELECT {_POOL} AS pool, row_number() OVER (PARTITION BY {_POOL} ORDER BY gb_per_hour DESC, path) AS rank,
+       path, vm_name, gb_per_hour, r2, n_samples
+FROM fits WHERE gb_per_hour >= 1 AND r2 >= 0.8 AND n_samples >= 12"""
+)
+
 REFERENCE_SQL = {
     "scan_job_files": SCAN_JOB_FILES_SQL,
     "vm_from_path": VM_FROM_PATH_SQL,
@@ -802,4 +925,9 @@ REFERENCE_SQL = {
     "job_phase_profile": JOB_PHASE_PROFILE_SQL,
     "pool_queue_wait": POOL_QUEUE_WAIT_SQL,
     "memory_growth": MEMORY_GROWTH_SQL,
+    "build_job_history": BUILD_JOB_HISTORY_SQL,
+    "repair_job_captures": REPAIR_JOB_CAPTURES_SQL,
+    "capture_delivery_audit": CAPTURE_DELIVERY_AUDIT_SQL,
+    "pool_weekly_trend": POOL_WEEKLY_TREND_SQL,
+    "leak_suspects": LEAK_SUSPECTS_SQL,
 }

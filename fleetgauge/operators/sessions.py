@@ -42,7 +42,7 @@ def _polls_with_edges(polls: DataFrame) -> DataFrame:
     day = "_day"
     d = distinct_polls(polls).withColumn(day, day_bucket("ts"))
     active = F.col("active").cast("int")
-    w = Window.partitionBy("vm_name", day).orderBy("ts")
+    w = Window.partitionBy("vm_name", day).orderBy("ts", "active", F.desc_nulls_last("run_id"), F.desc_nulls_last("run_number"))
     local = d.select(
         "*",
         F.lag("active").over(w).alias("_prev"),
@@ -52,7 +52,7 @@ def _polls_with_edges(polls: DataFrame) -> DataFrame:
         ).alias("_before_in_day"),
     )
     per_day = local.groupBy("vm_name", day).agg(
-        F.max_by(F.col("active"), F.col("ts")).alias("_last_active"),
+        F.max_by(F.col("active"), F.struct("ts", "active")).alias("_last_active"),
         F.sum(active).alias("_n_active"),
     )
     wd = Window.partitionBy("vm_name").orderBy(day)
@@ -107,7 +107,7 @@ def job_sessions(polls: DataFrame) -> DataFrame:
     running active counts at the two edges (or the VM's total for an open job).
     """
     edges = _polls_with_edges(polls).where(F.col("edge").isNotNull())
-    w = Window.partitionBy("vm_name").orderBy("ts")
+    w = Window.partitionBy("vm_name").orderBy("ts", "active")
     paired = edges.select(
         "*",
         F.lead("ts").over(w).alias("end_ts"),
@@ -184,19 +184,37 @@ def _readings_with_session(readings: DataFrame, sessions: DataFrame) -> DataFram
     return carried.where(F.col("_kind") == 1).drop("_kind", "_session")
 
 
+def _readings_in_jobs(readings: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Readings plus the ``session`` open on their VM at their time; others are dropped."""
+    tagged = _readings_with_session(readings, sessions)
+    open_then = F.col("session.end_ts").isNull() | (F.col("ts") < F.col("session.end_ts"))
+    return tagged.where(F.col("session").isNotNull() & open_then)
+
+
+def captures_per_path(capture_times: DataFrame, sessions: DataFrame) -> DataFrame:
+    """``path, n``: how many readings :func:`assign_readings_to_jobs` would give
+    each job, from the VM and time of every distinct capture alone."""
+    inside = _readings_in_jobs(capture_times, sessions)
+    return inside.groupBy(F.col("session.path").alias("path")).agg(F.count("*").alias("n"))
+
+
+def events_per_session(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """``vm_name, start_ts, n``: events (``vm_name, ts``) by the latest session of
+    their VM that started at or before them; earlier events count nowhere."""
+    tagged = _readings_with_session(events, sessions).where(F.col("session").isNotNull())
+    return tagged.groupBy("vm_name", F.col("session.start_ts").alias("start_ts")).agg(F.count("*").alias("n"))
+
+
 def assign_readings_to_jobs(readings: DataFrame, sessions: DataFrame) -> DataFrame:
     """Job-keyed samples: each reading in the session open on its VM at that time.
 
     A reading belongs to the session with ``start_ts <= ts`` and ``ts <
     end_ts`` (or no end).  Readings between jobs are dropped.  ``seq`` is the
-    0-based rank of ``ts`` within the job.
+    0-based rank of ``ts`` within the job; readings of equal time are ranked by
+    their gauges.
     """
-    tagged = _readings_with_session(readings, sessions)
-    inside = tagged.where(
-        F.col("session").isNotNull()
-        & (F.col("session.end_ts").isNull() | (F.col("ts") < F.col("session.end_ts")))
-    ).withColumn("path", F.col("session.path"))
-    ranked = rank_within(inside, ["path"], ["ts"], day_bucket("ts"), "seq")
+    inside = _readings_in_jobs(readings, sessions).withColumn("path", F.col("session.path"))
+    ranked = rank_within(inside, ["path"], ["ts", *GAUGES], day_bucket("ts"), "seq")
     return ranked.select("path", "seq", "vm_name", "timestamp", "ts", *GAUGES)
 
 

@@ -16,6 +16,7 @@ from fleetgauge.operators import capacity as Cap
 from fleetgauge.operators import catalog as C
 from fleetgauge.operators import diagnostics as D
 from fleetgauge.operators import documents as Doc
+from fleetgauge.operators import history as H
 from fleetgauge.operators import measures as M
 from fleetgauge.operators import probes as Pr
 from fleetgauge.operators import requests as R
@@ -25,7 +26,7 @@ from fleetgauge.operators.profiles import job_profile_clusters as _profile_clust
 from fleetgauge.session import run_dir, use_utc
 from fleetgauge.sources.files import listed_files
 from fleetgauge.sources.samples import coerce_samples as _coerce
-from fleetgauge.sources.samples import samples_from_files
+from fleetgauge.sources.samples import sample_counts, samples_from_files
 from fleetgauge.sources.samples import scan_samples as _scan
 from fleetgauge.sources.tables import read_table
 from fleetgauge.schema import SAMPLE_COLUMNS
@@ -258,6 +259,14 @@ def pool_cpu_saturation_daily(spark: SparkSession, folder: str) -> DataFrame:
     return Cap.pool_cpu_saturation_daily(samples(spark, folder))
 
 
+def pool_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return Cap.pool_weekly_trend(D.job_rows(samples(spark, folder)))
+
+
+def leak_suspects(spark: SparkSession, folder: str) -> DataFrame:
+    return Cap.leak_suspects(samples(spark, folder))
+
+
 def pool_queue_wait(spark: SparkSession, folder: str) -> DataFrame:
     polls = _t(spark, folder, "polls")
     return Cap.pool_queue_wait(S.job_sessions(polls), polls)
@@ -370,6 +379,17 @@ def capture_roundtrip_check(spark: SparkSession, folder: str) -> DataFrame:
     return D.capture_roundtrip_check(captured, samples_once(spark, folder))
 
 
+def capture_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the metrics of every detected job are, from captures to archive."""
+    return H.delivery_audit(
+        staged(spark, sessions(spark, folder), "sessions"),  # four branches read the sessions
+        Pr.distinct_capture_times(_t(spark, folder, "probes")),
+        sample_counts(_t(spark, folder, "job_files")),
+        _t(spark, folder, "archive_samples"),
+        _t(spark, folder, "completions"),
+    )
+
+
 # Requests --------------------------------------------------------------------
 
 

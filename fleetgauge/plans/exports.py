@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from fleetgauge.operators import catalog as C
 from fleetgauge.operators import documents as Doc
+from fleetgauge.operators import history as H
 from fleetgauge.operators import probes as Pr
 from fleetgauge.operators import sessions as S
 from fleetgauge.operators.validation import OK, file_validation_report as _validate
@@ -232,3 +233,47 @@ def recover_missing_captures(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "job_files"),
         run_dir(spark, "recover"),
     )
+
+
+# History and repair ----------------------------------------------------------
+
+
+def build_job_history_to(
+    spark: SparkSession, job_files: DataFrame, archive: DataFrame, probes: DataFrame, polls: DataFrame, out: str
+) -> DataFrame:
+    """Write one samples table of every known job to ``out/history``, each job
+    whole from its fullest copy (see :func:`fleetgauge.operators.history.fullest_copies`).
+
+    The table is sorted by path and cut by ranges of path and position, so a very
+    long job spreads over files and one job is found by file statistics."""
+    sessions = S.job_ids(S.job_sessions(polls))
+    readings = _staged(spark, Pr.distinct_readings(probes), f"{out}/readings")
+    copies = H.all_copies(samples_from_files(job_files), archive, S.assign_readings_to_jobs(readings, sessions))
+    copies = _staged(spark, copies, f"{out}/copies")
+    # Stored first: its size is then known, and the join can split a long job.
+    chosen = _staged(spark, H.fullest_copies(copies), f"{out}/chosen")
+    history = copies.join(chosen, ["path", "source"]).select(*SAMPLE_COLUMNS, "source")
+    ordered = history.repartitionByRange("path", "seq").sortWithinPartitions("path", "seq")
+    return _staged(spark, ordered, f"{out}/history")
+
+
+def build_job_history(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    tables = (read_table(spark, folder, t) for t in ("job_files", "archive_samples", "probes", "polls"))
+    return build_job_history_to(spark, *tables, run_dir(spark, "history"))
+
+
+def repair_job_captures_to(spark: SparkSession, job_files: DataFrame, probes: DataFrame, out: str) -> DataFrame:
+    """Repair filed samples from the raw captures (``out/samples``) and write one
+    collector-format CSV for each job with a repaired sample (``out/csv``)."""
+    repaired = _staged(spark, H.repair_samples(samples_from_files(job_files), probes), f"{out}/samples")
+    changed = repaired.where("repaired").select("path").distinct()
+    _write_csv(repaired.join(changed, "path", "left_semi"), f"{out}/csv")
+    return repaired
+
+
+def repair_job_captures(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return repair_job_captures_to(
+        spark, read_table(spark, folder, "job_files"), read_table(spark, folder, "probes"), run_dir(spark, "repair")
+    )

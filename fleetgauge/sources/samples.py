@@ -126,6 +126,12 @@ def samples_from_files(job_files: DataFrame) -> DataFrame:
     return coerce_samples(scan_samples(job_files))
 
 
+def sample_counts(job_files: DataFrame) -> DataFrame:
+    """``path, n``: how many samples each listed file holds, without typing them."""
+    parsed = parse_files(job_files).where(F.col("listed") & ~F.col("bad_quote"))
+    return parsed.select("path", F.size("data_lines").cast("bigint").alias("n"))
+
+
 def failed_files(job_files: DataFrame) -> DataFrame:
     """Listed files that yield no sample rows: empty after the header, header
     only, or rejected for an odd quote count.  Returns ``path, reason``."""

@@ -2,19 +2,19 @@
 
 Job detection is a state machine over each VM's polls in time order, and
 the live job views fold readings into the job open at their time.  Rows
-arrive out of order (polls up to an hour late, probes up to two), so each VM
-keeps a small buffer as state: new rows join the buffer, and only rows the
-watermark has passed are applied, in time order.  Every row is therefore
-applied exactly once and in order, whatever the arrival order.  An event-time
-timeout wakes a quiet VM when the watermark passes its oldest buffered row,
-and the state is dropped once the VM is idle with nothing buffered.
+arrive out of order (polls up to an hour late, probes up to two), so new rows
+wait as state, in blocks of five minutes of event time.  A timer wakes the VM
+when the watermark passes its oldest waiting row; rows that are due are then
+applied in time order.  Every row is therefore applied exactly once and in
+order, whatever the arrival order, and a call touches only the blocks that
+have new or due rows.
 
-State per VM holds at most the rows of one watermark delay (a VM sends a
-poll every 5 s and a probe every 6 s), so it stays small however long the
-fleet runs; VMs are spread across tasks by Spark's state partitioning.
+A VM's state is dropped once it is idle with nothing waiting.  A machine that
+falls silent wakes up at the time its processor asks for, so a vanished VM can
+be reported and forgotten.
 
 The transition logic lives in small processor classes; the Spark side is one
-``groupBy("vm_name").applyInPandasWithState`` call.
+``groupBy("vm_name").transformWithState`` call, whose state is kept in RocksDB.
 """
 
 from __future__ import annotations
@@ -23,22 +23,23 @@ import json
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from fleetgauge.schema import GAUGES
 from fleetgauge.streaming.sources import EVENT_TIME
 
 POLL, READING = 0, 1
 
-# Unified event rows: polls and readings of one VM on one timeline.
-EVENT_COLUMNS = ["vm_name", EVENT_TIME, "kind", "active", "run_id", "run_number", "key", "timestamp", *GAUGES]
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-STATE_SCHEMA = T.StructType([T.StructField("json", T.StringType())])
+BLOCK_US = 300_000_000
+_EVENT = (
+    "struct<ts:bigint,kind:int,active:boolean,run_id:string,run_number:string,key:bigint,timestamp:string,gauges:array<double>>"
+)
 
 
 def poll_events(polls: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def poll_events(polls: DataFrame) -> DataFrame:
         "run_number",
         F.lit(None).cast("bigint").alias("key"),
         F.lit(None).cast("string").alias("timestamp"),
-        *[F.lit(None).cast("double").alias(g) for g in GAUGES],
+        F.lit(None).cast("array<double>").alias("gauges"),
     )
 
 
@@ -67,23 +68,14 @@ def reading_events(readings: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("run_number"),
         "key",
         "timestamp",
-        *GAUGES,
+        F.array(*GAUGES).alias("gauges"),
     )
 
 
-def _micros(series: pd.Series) -> pd.Series:
-    return series.astype("datetime64[us]").astype("int64")
-
-
-def _ts(micros: int | None) -> pd.Timestamp | None:
-    return None if micros is None else pd.Timestamp(micros, unit="us")
-
-
 class Processor:
     """Applies one VM's events in time order.  Subclasses keep their fields
-    in ``self.s`` (JSON-serialisable) and append output rows to ``self.out``."""
-
-    columns: list[str] = []
+    in ``self.s`` (JSON-serialisable) and append output rows to ``self.out``;
+    times are microseconds since 1970."""
 
     def __init__(self, vm: str, saved: dict | None):
         self.vm = vm
@@ -116,14 +108,118 @@ class Processor:
     def on_stop(self, ts: int) -> None:
         pass
 
-    def on_quiet(self, watermark_us: int) -> None:
-        """Called when the watermark has passed everything buffered."""
+    def silent_until(self) -> int | None:
+        """The last time at which a further event would still go on with what
+        is open; :meth:`on_silence` is called once that has passed."""
+        return None
+
+    def on_silence(self) -> None:
+        pass
 
 
-def _dedupe_key(e: dict) -> tuple:
-    if e["kind"] == POLL:
-        return (e["ts"], POLL, e["active"], e["run_id"], e["run_number"])
-    return (e["ts"], READING, e["key"])
+def _identity(event: tuple) -> tuple:
+    """Equal for repeated deliveries of one poll or capture."""
+    return event[:5] if event[1] == POLL else (event[0], READING, event[5])
+
+
+def _order(event: tuple) -> tuple:
+    """Time order; at equal times polls first, idle before active, and of
+    several active ones that with the largest run id and number."""
+    ts, kind, active, run_id, run_number, key = event[:6]
+    larger_first = [(x is None, [-ord(c) for c in x or ""] + [1]) for x in (run_id, run_number)]
+    return ts, kind, bool(active), larger_first, key or 0
+
+
+class _Timeline(StatefulProcessor):
+    """Keeps one VM's waiting events and drives a :class:`Processor` over them."""
+
+    def __init__(self, processor: type[Processor], fields: list[str]):
+        self.processor, self.fields = processor, fields
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getMapState("waiting", "block bigint", f"events array<{_EVENT}>")
+        self.status = handle.getValueState("status", "saved string, blocks array<bigint>, done bigint, timer bigint")
+
+    def _load(self) -> tuple[dict | None, list[int], int | None, int | None]:
+        if not self.status.exists():
+            return None, [], None, None
+        saved, blocks, done, timer = self.status.get()
+        return saved and json.loads(saved), list(blocks), done, timer
+
+    def _wake(self, at_us: int, timer: int | None) -> int:
+        """Have a timer at ``at_us`` or earlier, one at a time."""
+        at = at_us // 1000 + 1
+        if timer is not None and timer <= at:
+            return timer
+        if timer is not None:
+            self.handle.deleteTimer(timer)
+        self.handle.registerTimer(at)
+        return at
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        saved, blocks, done, timer = self._load()
+        fresh: dict[int, dict[tuple, tuple]] = {}
+        for r in rows:
+            if done is None or r.at > done:  # else later than the allowed delay
+                event = (r.at, r.kind, r.active, r.run_id, r.run_number, r.key, r.timestamp, r.gauges)
+                fresh.setdefault(r.at // BLOCK_US, {})[_identity(event)] = event
+        for block, events in fresh.items():
+            if block in blocks:
+                known = self.waiting.getValue((block,))[0]
+                events = {_identity(tuple(e)): tuple(e) for e in known} | events
+            else:
+                blocks.append(block)
+            self.waiting.updateValue((block,), (list(events.values()),))
+        if fresh:
+            timer = self._wake(min(e[0] for events in fresh.values() for e in events.values()), timer)
+            self.status.update((saved and json.dumps(saved), sorted(blocks), done, timer))
+        return iter(())
+
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        saved, blocks, _, timer = self._load()
+        if timer != expiredTimerInfo.getExpiryTimeInMs():
+            return
+        watermark = timerValues.getCurrentWatermarkInMs() * 1000
+        proc = self.processor(key[0], saved)
+        later, next_ts = [], None
+        for block in blocks:
+            if block * BLOCK_US > watermark:
+                later.append(block)
+                next_ts = min(block * BLOCK_US, next_ts or sys.maxsize)
+                continue
+            events = [tuple(e) for e in self.waiting.getValue((block,))[0]]
+            for event in sorted((e for e in events if e[0] <= watermark), key=_order):
+                self._apply(proc, event)
+            if rest := [e for e in events if e[0] > watermark]:
+                self.waiting.updateValue((block,), (rest,))
+                later.append(block)
+                next_ts = min(e[0] for e in rest)
+            else:
+                self.waiting.removeKey((block,))
+        last = proc.silent_until()
+        if last is not None and last <= watermark:
+            proc.on_silence()
+            last = proc.silent_until()
+        if later or not proc.idle():
+            wake = [t for t in (next_ts, last) if t is not None]
+            timer = self._wake(max(min(wake), watermark), None) if wake else None
+            self.status.update((json.dumps(proc.s), later, watermark, timer))
+        else:
+            self.status.clear()
+        for row in proc.out:
+            yield Row(**{name: row[name] for name in self.fields})
+
+    @staticmethod
+    def _apply(proc: Processor, event: tuple) -> None:
+        ts, kind, active, run_id, run_number, _, timestamp, gauges = event
+        last = proc.silent_until()
+        if last is not None and ts > last:
+            proc.on_silence()
+        if kind == POLL:
+            proc.poll(ts, bool(active), run_id, run_number)
+        else:
+            proc.reading(ts, {"timestamp": timestamp, **dict(zip(GAUGES, gauges))})
 
 
 def run_timeline(
@@ -135,81 +231,17 @@ def run_timeline(
     """Group ``events`` by VM and drive ``processor`` over each VM's events
     in event-time order, applying only events the watermark has passed.
 
-    The state function and processors are shipped to executors by value, so
+    Columns that ``output_schema`` has as ``timestamp_ntz`` are microseconds in
+    the processor's rows.  Processors are shipped to executors by value, so
     executors need not have this package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    gauge_names = list(GAUGES)
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        vm = key[0]
-        if state.exists:
-            saved = json.loads(state.get[0])
-        else:
-            saved = {"proc": None, "buffer": [], "done": None}
-        done = saved["done"]
-        buffer = saved["buffer"]
-        seen = {_dedupe_key(e) for e in buffer}
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        if not state.hasTimedOut:
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                micros = _micros(pdf[EVENT_TIME])
-                for i, row in enumerate(pdf.itertuples(index=False)):
-                    r = row._asdict()
-                    ts = int(micros.iloc[i])
-                    # Behind the watermark: later than the allowed delay.
-                    if (done is not None and ts <= done) or (watermark_us > 0 and ts <= watermark_us):
-                        continue
-                    e = {
-                        "ts": ts,
-                        "kind": int(r["kind"]),
-                        "active": None if pd.isna(r["active"]) else bool(r["active"]),
-                        "run_id": None if pd.isna(r["run_id"]) else r["run_id"],
-                        "run_number": None if pd.isna(r["run_number"]) else r["run_number"],
-                        "key": None if pd.isna(r["key"]) else int(r["key"]),
-                        "timestamp": None if pd.isna(r["timestamp"]) else r["timestamp"],
-                        "g": [None if pd.isna(r[g]) else float(r[g]) for g in gauge_names],
-                    }
-                    k = _dedupe_key(e)
-                    if k in seen:
-                        continue
-                    seen.add(k)
-                    buffer.append(e)
-
-        proc = processor(vm, saved["proc"])
-        ready = sorted((e for e in buffer if e["ts"] <= watermark_us), key=lambda e: (e["ts"], e["kind"]))
-        pending = [e for e in buffer if e["ts"] > watermark_us]
-        for e in ready:
-            if e["kind"] == POLL:
-                proc.poll(e["ts"], bool(e["active"]), e["run_id"], e["run_number"])
-            else:
-                proc.reading(e["ts"], {"timestamp": e["timestamp"], **dict(zip(gauge_names, e["g"]))})
-        if ready:
-            done = max(done or 0, watermark_us)
-        if not pending:
-            proc.on_quiet(watermark_us)
-
-        if pending or not proc.idle():
-            state.update((json.dumps({"proc": proc.s, "buffer": pending, "done": done}),))
-            if pending:
-                state.setTimeoutTimestamp(min(e["ts"] for e in pending) // 1000 + 1)
-            elif proc.s.get("quiet_at") is not None:
-                state.setTimeoutTimestamp(int(proc.s["quiet_at"]) // 1000 + 1)
-        else:
-            state.remove()
-        if proc.out:
-            yield pd.DataFrame(proc.out, columns=[f.name for f in output_schema.fields])
-        else:
-            yield pd.DataFrame({f.name: pd.Series(dtype="object") for f in output_schema.fields})
-
-    return events.groupBy("vm_name").applyInPandasWithState(
-        step,
-        outputStructType=output_schema,
-        stateStructType=STATE_SCHEMA,
-        outputMode=output_mode,
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    events.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    times = {f.name for f in output_schema.fields if isinstance(f.dataType, T.TimestampNTZType)}
+    plain = T.StructType([T.StructField(f.name, T.LongType() if f.name in times else f.dataType) for f in output_schema.fields])
+    rows = events.where(F.col(EVENT_TIME).isNotNull()).withColumn("at", F.unix_micros(EVENT_TIME)).groupBy("vm_name").transformWithState(
+        _Timeline(processor, plain.names), plain, output_mode, "EventTime"
     )
+    return rows.select(*(F.timestamp_micros(c).cast("timestamp_ntz").alias(c) if c in times else F.col(c) for c in plain.names))
 
 
 # Processors ----------------------------------------------------------------
@@ -217,7 +249,7 @@ def run_timeline(
 EDGE_SCHEMA = T.StructType(
     [
         T.StructField("vm_name", T.StringType()),
-        T.StructField("ts", T.TimestampType()),
+        T.StructField("ts", T.TimestampNTZType()),
         T.StructField("edge", T.StringType()),
     ]
 )
@@ -227,17 +259,17 @@ class EdgeProcessor(Processor):
     """Emits ``start`` and ``stop`` edges of runner activity."""
 
     def on_start(self, ts: int) -> None:
-        self.out.append({"vm_name": self.vm, "ts": _ts(ts), "edge": "start"})
+        self.out.append({"vm_name": self.vm, "ts": ts, "edge": "start"})
 
     def on_stop(self, ts: int) -> None:
-        self.out.append({"vm_name": self.vm, "ts": _ts(ts), "edge": "stop"})
+        self.out.append({"vm_name": self.vm, "ts": ts, "edge": "stop"})
 
 
 SESSION_SCHEMA = T.StructType(
     [
         T.StructField("vm_name", T.StringType()),
-        T.StructField("start_ts", T.TimestampType()),
-        T.StructField("end_ts", T.TimestampType()),
+        T.StructField("start_ts", T.TimestampNTZType()),
+        T.StructField("end_ts", T.TimestampNTZType()),
         T.StructField("n_polls", T.LongType()),
         T.StructField("run_id", T.StringType()),
         T.StructField("run_number", T.StringType()),
@@ -253,8 +285,8 @@ class SessionProcessor(Processor):
         self.out.append(
             {
                 "vm_name": self.vm,
-                "start_ts": _ts(s["start"]),
-                "end_ts": _ts(ts),
+                "start_ts": s["start"],
+                "end_ts": ts,
                 "n_polls": int(s["n_polls"]),
                 "run_id": s["run_id"],
                 "run_number": s["run_number"],
@@ -276,8 +308,8 @@ JOB_SUMMARY_PARTS_SCHEMA = T.StructType(
     [
         *SESSION_SCHEMA.fields,
         T.StructField("first_timestamp", T.StringType()),
-        T.StructField("first_ts", T.TimestampType()),
-        T.StructField("last_ts", T.TimestampType()),
+        T.StructField("first_ts", T.TimestampNTZType()),
+        T.StructField("last_ts", T.TimestampNTZType()),
         T.StructField("n_samples", T.LongType()),
         T.StructField("max_total_gb", T.DoubleType()),
         T.StructField("peak_used_gb", T.DoubleType()),
@@ -329,14 +361,14 @@ class SummaryProcessor(SessionProcessor):
         self.out.append(
             {
                 "vm_name": self.vm,
-                "start_ts": _ts(s["start"]),
-                "end_ts": _ts(ts),
+                "start_ts": s["start"],
+                "end_ts": ts,
                 "n_polls": int(s["n_polls"]),
                 "run_id": s["run_id"],
                 "run_number": s["run_number"],
                 "first_timestamp": s["first_timestamp"],
-                "first_ts": _ts(s["first"]),
-                "last_ts": _ts(s["last"]),
+                "first_ts": s["first"],
+                "last_ts": s["last"],
                 "n_samples": int(s["n"]),
                 "max_total_gb": s["total"],
                 "peak_used_gb": s["used"],
@@ -350,11 +382,11 @@ class SummaryProcessor(SessionProcessor):
 OPEN_JOB_SCHEMA = T.StructType(
     [
         T.StructField("vm_name", T.StringType()),
-        T.StructField("start_ts", T.TimestampType()),
+        T.StructField("start_ts", T.TimestampNTZType()),
         T.StructField("run_id", T.StringType()),
         T.StructField("run_number", T.StringType()),
         T.StructField("n_readings", T.LongType()),
-        T.StructField("last_ts", T.TimestampType()),
+        T.StructField("last_ts", T.TimestampNTZType()),
         T.StructField("load1", T.DoubleType()),
         T.StructField("memory_used_mb", T.DoubleType()),
         T.StructField("swap_used_mb", T.DoubleType()),
@@ -390,11 +422,11 @@ class OpenJobProcessor(Processor):
         s = self.s
         row = {
             "vm_name": self.vm,
-            "start_ts": _ts(s["start"]),
+            "start_ts": s["start"],
             "run_id": s["run_id"],
             "run_number": s["run_number"],
             "n_readings": int(s["n"]),
-            "last_ts": _ts(s["last"]),
+            "last_ts": s["last"],
             "load1": s["load1"],
             "memory_used_mb": s["mem"],
             "swap_used_mb": s["swap"],
@@ -408,10 +440,10 @@ class OpenJobProcessor(Processor):
 SWAP_ALERT_SCHEMA = T.StructType(
     [
         T.StructField("vm_name", T.StringType()),
-        T.StructField("start_ts", T.TimestampType()),
+        T.StructField("start_ts", T.TimestampNTZType()),
         T.StructField("run_id", T.StringType()),
         T.StructField("run_number", T.StringType()),
-        T.StructField("ts", T.TimestampType()),
+        T.StructField("ts", T.TimestampNTZType()),
         T.StructField("swap_used_mb", T.DoubleType()),
     ]
 )
@@ -432,10 +464,10 @@ class SwapAlertProcessor(Processor):
             self.out.append(
                 {
                     "vm_name": self.vm,
-                    "start_ts": _ts(s["start"]),
+                    "start_ts": s["start"],
                     "run_id": s["run_id"],
                     "run_number": s["run_number"],
-                    "ts": _ts(ts),
+                    "ts": ts,
                     "swap_used_mb": row["swap_used_mb"],
                 }
             )
@@ -444,76 +476,125 @@ class SwapAlertProcessor(Processor):
 EPISODE_SCHEMA = T.StructType(
     [
         T.StructField("vm_name", T.StringType()),
-        T.StructField("start_ts", T.TimestampType()),
-        T.StructField("end_ts", T.TimestampType()),
+        T.StructField("start_ts", T.TimestampNTZType()),
+        T.StructField("end_ts", T.TimestampNTZType()),
         T.StructField("n_readings", T.LongType()),
         T.StructField("peak_load1", T.DoubleType()),
     ]
 )
 
 
-def saturation_processor(cores: float, min_len: int, quiet_us: int) -> type[Processor]:
+def saturation_processor(cores: float, min_len: int, silence_us: int) -> type[Processor]:
     """A processor for CPU-saturation episodes: maximal runs of consecutive
-    readings with ``load1 >= cores`` of at least ``min_len`` readings.  An
-    episode ends at the next unsaturated reading, or when the VM has sent
-    nothing for ``quiet_us`` of event time (a destroyed VM never sends one)."""
+    readings with ``load1 >= cores``, none more than ``silence_us`` after the one
+    before, of at least ``min_len`` readings.  A destroyed VM sends no further
+    reading, so the silence ends its last episode."""
 
     class SaturationProcessor(Processor):
         def initial(self) -> dict:
-            return {"run": None, "quiet_at": None}
+            return {"run": None}
 
         def idle(self) -> bool:
             return self.s["run"] is None
 
-        def poll(self, ts, active, run_id, run_number) -> None:
-            pass
+        def silent_until(self) -> int | None:
+            return self.s["run"] and self.s["run"]["end"] + silence_us
 
-        def reading(self, ts: int, row: dict) -> None:
-            load1 = row["load1"] or 0.0
-            if self.s["run"] is not None and ts >= self.s["quiet_at"]:
-                self._close()  # whether or not the watermark has passed the silence yet
+        def on_silence(self) -> None:
             run = self.s["run"]
-            if load1 >= cores:
-                if run is None:
-                    run = {"start": ts, "end": ts, "n": 0, "peak": load1}
-                run["end"] = ts
-                run["n"] += 1
-                run["peak"] = max(run["peak"], load1)
-                self.s["run"] = run
-                self.s["quiet_at"] = ts + quiet_us
-            else:
-                self._close()
-
-        def _close(self) -> None:
-            run = self.s["run"]
-            if run is not None and run["n"] >= min_len:
+            if run["n"] >= min_len:
                 self.out.append(
                     {
                         "vm_name": self.vm,
-                        "start_ts": _ts(run["start"]),
-                        "end_ts": _ts(run["end"]),
+                        "start_ts": run["start"],
+                        "end_ts": run["end"],
                         "n_readings": int(run["n"]),
                         "peak_load1": run["peak"],
                     }
                 )
             self.s = self.initial()
 
-        def on_quiet(self, watermark_us: int) -> None:
-            quiet_at = self.s.get("quiet_at")
-            if self.s["run"] is not None and quiet_at is not None and watermark_us >= quiet_at:
-                self._close()
+        def reading(self, ts: int, row: dict) -> None:
+            load1 = row["load1"] or 0.0
+            if load1 >= cores:
+                run = self.s["run"] or {"start": ts, "n": 0, "peak": load1}
+                self.s["run"] = {"start": run["start"], "end": ts, "n": run["n"] + 1, "peak": max(run["peak"], load1)}
+            elif self.s["run"] is not None:
+                self.on_silence()
 
     return SaturationProcessor
 
 
+LOST_JOB_SCHEMA = T.StructType(
+    [
+        T.StructField("vm_name", T.StringType()),
+        T.StructField("start_ts", T.TimestampNTZType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("run_number", T.StringType()),
+        T.StructField("last_poll_ts", T.TimestampNTZType()),
+        T.StructField("last_reading_ts", T.TimestampNTZType()),
+        T.StructField("load1", T.DoubleType()),
+        T.StructField("memory_used_mb", T.DoubleType()),
+        T.StructField("swap_used_mb", T.DoubleType()),
+    ]
+)
+
+
+def lost_job_processor(silence_us: int) -> type[Processor]:
+    """A processor for jobs whose VM vanished: the runner was active at its last
+    poll, and no poll followed within ``silence_us``.  Readings up to that time
+    still tell the machine's last state.  A VM that comes back starts idle."""
+
+    class LostJobProcessor(Processor):
+        def on_start(self, ts: int) -> None:
+            self.s["last"] = None
+
+        def poll(self, ts: int, active: bool, run_id, run_number) -> None:
+            super().poll(ts, active, run_id, run_number)
+            if active:
+                self.s["polled"] = ts
+
+        def reading(self, ts: int, row: dict) -> None:
+            if not self.s["active"]:
+                return
+            seen = [row[g] for g in ("load1", "memory_used_mb", "swap_used_mb")]
+            last = self.s["last"]
+            if last is not None and last[0] == ts:
+                seen = [_max(a, b) for a, b in zip(last[1:], seen)]
+            self.s["last"] = [ts, *seen]
+
+        def silent_until(self) -> int | None:
+            return self.s["polled"] + silence_us if self.s["active"] else None
+
+        def on_silence(self) -> None:
+            s = self.s
+            last_ts, load1, memory, swap = s["last"] or [None] * 4
+            self.out.append(
+                {
+                    "vm_name": self.vm,
+                    "start_ts": s["start"],
+                    "run_id": s["run_id"],
+                    "run_number": s["run_number"],
+                    "last_poll_ts": s["polled"],
+                    "last_reading_ts": last_ts,
+                    "load1": load1,
+                    "memory_used_mb": memory,
+                    "swap_used_mb": swap,
+                }
+            )
+            self.s = self.initial()
+
+    return LostJobProcessor
+
+
 STALL_SCHEMA = T.StructType(
     [
         T.StructField("vm_name", T.StringType()),
-        T.StructField("start_ts", T.TimestampType()),
+        T.StructField("start_ts", T.TimestampNTZType()),
         T.StructField("run_id", T.StringType()),
         T.StructField("run_number", T.StringType()),
-        T.StructField("last_reading_ts", T.TimestampType()),
-        T.StructField("alert_ts", T.TimestampType()),
+        T.StructField("last_reading_ts", T.TimestampNTZType()),
+        T.StructField("alert_ts", T.TimestampNTZType()),
         T.StructField("silent_s", T.DoubleType()),
     ]
 )
@@ -538,11 +619,11 @@ def stall_processor(limit_us: int) -> type[Processor]:
             self.out.append(
                 {
                     "vm_name": self.vm,
-                    "start_ts": _ts(s["start"]),
+                    "start_ts": s["start"],
                     "run_id": s["run_id"],
                     "run_number": s["run_number"],
-                    "last_reading_ts": _ts(s["last_reading"]),
-                    "alert_ts": _ts(ts),
+                    "last_reading_ts": s["last_reading"],
+                    "alert_ts": ts,
                     "silent_s": (ts - s["ref"]) / 1e6,
                 }
             )

@@ -269,17 +269,97 @@ def test_a_version_without_rows_is_the_latest(spark, tmp_path):
     assert latest_version(spark, table, schema, before=1).count() == 3
 
 
-def saturated_runs(quiet_calls):
-    """Episodes of made-up readings around a silence, with the watermark
-    announced during it or not."""
-    processor = saturation_processor(14.0, 2, 60_000_000)("vm-a", None)
-    for second in (0, 6, 12, 90, 96, 102):
-        processor.reading(second * 1_000_000, {"load1": 15.0})
-        if quiet_calls:
-            processor.on_quiet(second * 1_000_000 + (75_000_000 if second == 12 else 0))
-    processor.reading(108_000_000, {"load1": 1.0})
-    return [e["n_readings"] for e in processor.out]
+def driven(processor, events, watermarks=()):
+    """A VM's made-up events through a processor, with silences noticed only by
+    later events, or by the watermark too."""
+    proc = processor("vm-a", None)
+    for event in events:
+        last = proc.silent_until()
+        if last is not None and (event[0] > last or any(last <= w < event[0] for w in watermarks)):
+            proc.on_silence()
+        proc.poll(*event) if len(event) == 4 else proc.reading(*event)
+    if proc.silent_until() is not None:
+        proc.on_silence()
+    return proc
 
 
 def test_a_long_silence_ends_an_episode_whatever_the_batches():
-    assert saturated_runs(True) == saturated_runs(False) == [3, 3]
+    seconds = (0, 6, 12, 72, 133, 139, 145)
+    events = [(s * 1_000_000, {"load1": 15.0}) for s in seconds] + [(151_000_000, {"load1": 1.0})]
+    for watermarks in ((), range(0, 200_000_000, 500_000)):
+        proc = driven(saturation_processor(14.0, 2, 60_000_000), events, watermarks)
+        assert [(e["start_ts"], e["n_readings"]) for e in proc.out] == [(0, 4), (133_000_000, 3)]
+        assert proc.idle()
+
+
+def lost(poll_rows, reading_rows, silence):
+    """Lost jobs by looking at every poll and reading of each VM."""
+    out = []
+    for vm in {r[0] for r in poll_rows}:
+        times = sorted({(r[1], r[2]) for r in poll_rows if r[0] == vm})
+        start = last = None
+        for t, active in [*times, (dt.datetime.max, False)]:
+            if start is not None and (t - last).total_seconds() > silence:
+                own = sorted(r for r in reading_rows if r[0] == vm and start <= r[1] <= last + dt.timedelta(seconds=silence))
+                same = [r for r in own if r[1] == own[-1][1]]
+                out.append((vm, start, last, own[-1][1] if own else None, *([max(r[i] for r in same) for i in (2, 3, 4)] if own else [None] * 3)))
+                start = None
+            if active:
+                start, last = start or t, t
+            else:
+                start = None
+    return sorted(out, key=str)
+
+
+def test_lost_jobs_come_out_once_and_leave_no_state(spark, tmp_path):
+    rng = random.Random(5)
+    plans = {  # T active, F idle, '.' no poll
+        "vm-gone": "FTTTT", "vm-done": "TTTF", "vm-back": "TTT" + "." * 30 + "TTF", "vm-twice": "TT" + "." * 25 + "TT",
+        "vm-slow": "TT" + "." * 11 + "TTF", "vm-idle": "FFF", "vm-mute": "TTT",
+    }
+    poll_rows, probe_rows = [], []
+    for vm, flags in plans.items():
+        for i, f in enumerate(flags):
+            arrives = at(5 * i + rng.uniform(1, 5_000))
+            if f != ".":
+                poll_rows.append((vm, at(5 * i), f == "T", None, None, arrives))
+            if vm != "vm-mute" and i % 2 == 0:
+                probe_rows += [
+                    (vm, at(5 * i + 1), iostat(2, 50, 1, 1, (i, 1.0, 1.0)), vm_stat(64, 64 * (1 + i), 64, 0), f"{{ {load:.2f} 1.00 1.00 }}", SWAP, 16384, arrives)
+                    for load in (i, i + 1)
+                ]
+    poll_rows.append(poll_rows[2])
+    tables = {"polls": (poll_rows + [marker_poll()], POLLS_SCHEMA), "probes": (probe_rows + [marker_probe()], PROBES_SCHEMA)}
+
+    def start(s, cp, run):
+        return J.start_stream_lost_jobs(spark, s["probes"], s["polls"], f"{run}/out", cp, max_silence_s=60, available_now=True, files_per_trigger=1)
+
+    run = run_two_phases(spark, tmp_path, tables, start)
+    readings = Pr.assemble_readings(spark.createDataFrame(probe_rows, PROBES_SCHEMA), corrected=True)
+    reading_rows = [tuple(r) for r in readings.select("vm_name", "ts", "load1", "memory_used_mb", "swap_used_mb").collect()]
+    cols = ["vm_name", "start_ts", "last_poll_ts", "last_reading_ts", "load1", "memory_used_mb", "swap_used_mb"]
+    found = sorted((tuple(r[c] for c in cols) for r in spark.read.parquet(f"{run}/out").collect()), key=str)
+    assert found == lost(poll_rows, reading_rows, 60)
+    assert [r[0] for r in found] == ["vm-back", "vm-gone", "vm-mute", "vm-twice", "vm-twice"]
+    # What is left belongs to the marker, whose rows lie ahead of event time.
+    operators = spark.read.format("state-metadata").load(f"{run}/checkpoint").where("operatorName like 'transformWithState%'")
+    operator = operators.select("operatorId").distinct().collect()[0][0]
+    state = spark.read.format("statestore").option("operatorId", operator).option("stateVarName", "status").load(f"{run}/checkpoint")
+    assert {r.vm for r in state.select("key.vm_name").toDF("vm").collect()} <= {MARKER}
+
+
+def test_captures_are_quarantined_however_late(spark, tmp_path):
+    rows = made_up_probes()
+    hours_late = [("vm-a", at(i), *rows[0][2:7], at(i + 3_600 * h)) for i, h in ((200, 4), (201, 30), (201, 30))]
+    newer = [("vm-a", at(90_000), *rows[0][2:7], at(90_001))]
+    rows = rows + hours_late + newer
+
+    def start(s, cp, run):
+        return J.start_stream_late_quarantine(spark, s["probes"], f"{run}/ok", f"{run}/late", cp, available_now=True, files_per_trigger=1)
+
+    run = run_two_phases(spark, tmp_path, {"probes": (rows, PROBES_SCHEMA)}, start)
+    late = {(r[0], r[1], r[7]) for r in rows if (r[7] - r[1]).total_seconds() > 600}
+    found = J.read_quarantine(spark, f"{run}/late").collect()
+    assert sorted((r.vm_name, r.ts, r.received_ts) for r in found) == sorted(late)
+    on_time = {(r[0], r[1], r[7]) for r in rows} - late
+    assert J.read_readings(spark, f"{run}/ok").count() == len(on_time)
