@@ -772,6 +772,15 @@ captured AS (
     ON j.vm_name = r.vm_name AND r.ts >= j.start_ts AND (j.end_ts IS NULL OR r.ts < j.end_ts)
 )"""
 
+# Load, memory and swap of every capture, swap read by its labels.
+READINGS_CORRECTED = f"""
+readings_corrected AS (
+  SELECT DISTINCT vm_name, ts, {_lenient_expr(_ws_field('loadavg_text', 2))} AS load1,
+    {_mb(_pages('Pages active', 3) + ' + ' + _pages('Pages wired down', 4))} AS memory_used_mb,
+    {_lenient_expr("regexp_replace(regexp_extract(swap_text, 'used =\\s*(\\S*)', 1), 'M$', '')")} AS swap_used_mb
+  FROM probes
+)"""
+
 BUILD_JOB_HISTORY_SQL = (
     SAMPLES_PREFIX
     + ","
