@@ -6,6 +6,10 @@ can even be shorter.  Only the dates a batch touches are rewritten, and their
 other jobs are carried over, because a dynamic partition overwrite replaces a
 date partition whole.
 
+Beside the archive lies a small table of the dates on which each job's rows may
+be, in a fixed number of parts by path.  A publish looks its jobs up there
+instead of reading the paths of the whole archive.
+
 Plain Parquet has no transactions: allow one writer per archive.  The merged
 rows are staged in a new folder beside the archive before the overwrite, so a
 failed run leaves the archive as it was or with whole dates replaced.
@@ -18,9 +22,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from fleetgauge.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, SAMPLE_COLUMNS
+from fleetgauge.sources.tables import read_if_stored, read_partitions
+
+PATH_PARTS = 64
+_PATH_DATES = "path string, job_date date, part int"
 
 
 def with_job_date(samples: DataFrame) -> DataFrame:
@@ -33,12 +40,7 @@ def with_job_date(samples: DataFrame) -> DataFrame:
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The archive at ``archive_dir``; an empty archive when none exists yet."""
-    try:
-        return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_dir).select(*ARCHIVE_COLUMNS)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], ARCHIVE_SCHEMA)
+    return read_if_stored(spark, archive_dir, ARCHIVE_SCHEMA).select(*ARCHIVE_COLUMNS)
 
 
 def upsert(archive: DataFrame, batch: DataFrame) -> DataFrame:
@@ -73,43 +75,82 @@ def write_archive(rows: DataFrame, archive_dir: str) -> None:
     _date_partitioned(rows, dynamic=True).parquet(archive_dir)
 
 
-def publish_jobs(spark: SparkSession, batch: DataFrame, archive_dir: str, staging_root: str) -> DataFrame:
+def _path_dates(rows: DataFrame) -> DataFrame:
+    part = F.pmod(F.xxhash64("path"), F.lit(PATH_PARTS)).cast("int")
+    return rows.groupBy("path", "job_date").agg(F.first(part).alias("part"))
+
+
+def _write_path_dates(entries: DataFrame, archive_dir: str) -> None:
+    (
+        entries.repartition("part")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("part")
+        .parquet(_path_table(archive_dir))
+    )
+
+
+def _path_table(archive_dir: str) -> str:
+    return f"{archive_dir.rstrip('/')}-path-dates"
+
+
+def _note_dates(spark: SparkSession, new_rows: DataFrame, archive_dir: str, staging: str) -> list[dt.date | None]:
+    """The dates that hold, or will hold, rows of the jobs in ``new_rows``.
+
+    New dates are noted before the archive changes: after a failure a job may be
+    looked for on a date without it, but never missed.
+    """
+    staged = f"{staging}/path-dates-{uuid.uuid4().hex}"
+    _path_dates(new_rows).write.parquet(staged)
+    new = spark.read.schema(_PATH_DATES).parquet(staged)
+    parts = [r.part for r in new.select("part").distinct().collect()]
+    known = read_partitions(spark, _path_table(archive_dir), "part", parts, _PATH_DATES)
+    of_batch = known.join(new.select("path").distinct(), on="path", how="left_semi")
+    dates = {r.job_date for r in of_batch.union(new).select("job_date").distinct().collect()}
+    unknown = new.join(
+        of_batch.toDF("known_path", "known_date", "known_part"),
+        (F.col("path") == F.col("known_path")) & F.col("job_date").eqNullSafe(F.col("known_date")),
+        "left_anti",
+    )
+    changed = [r.part for r in unknown.select("part").distinct().collect()]
+    if changed:
+        merged = f"{staging}/path-dates-{uuid.uuid4().hex}"
+        known.where(F.col("part").isin(changed)).union(unknown).write.parquet(merged)
+        _write_path_dates(spark.read.schema(_PATH_DATES).parquet(merged), archive_dir)
+    return list(dates)
+
+
+def replace_jobs(spark: SparkSession, batch: DataFrame, archive_dir: str, staging_root: str) -> None:
     """Publish ``batch`` (job samples) into the archive at ``archive_dir``.
 
-    Touched dates are the new rows' dates and the dates holding earlier
-    copies of the batch's paths; only the paths are read to find the latter.
-    The dates, a few values, are fetched so that the archive is pruned to
-    them; their rows are merged with the batch, staged under ``staging_root``
-    and written back with a dynamic partition overwrite.  An empty batch
-    changes nothing.  Returns the archive as stored afterwards.
+    The dates that hold the batch's jobs are looked up, and only those dates
+    are listed and read; their rows are merged with the batch, staged under
+    ``staging_root`` and written back with a dynamic partition overwrite.  An
+    empty batch changes nothing.
     """
-    archive = read_archive(spark, archive_dir)
-    new_rows = with_job_date(batch).select(*ARCHIVE_COLUMNS)
-    staged_batch = f"{staging_root.rstrip('/')}/batch-{uuid.uuid4().hex}"
-    new_rows.write.mode("overwrite").parquet(staged_batch)
+    staging = staging_root.rstrip("/")
+    staged_batch = f"{staging}/batch-{uuid.uuid4().hex}"
+    with_job_date(batch).select(*ARCHIVE_COLUMNS).write.parquet(staged_batch)
     new_rows = spark.read.schema(ARCHIVE_SCHEMA).parquet(staged_batch).select(*ARCHIVE_COLUMNS)
 
-    paths = new_rows.select("path").distinct()
-    old_dates = archive.join(paths, on="path", how="left_semi").select("job_date")
-    touched = [r.job_date for r in new_rows.select("job_date").unionByName(old_dates).distinct().collect()]
-    merged = _on_dates(archive, touched).join(paths, on="path", how="left_anti").unionByName(new_rows)
-
-    staged = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(staged)
+    touched = _note_dates(spark, new_rows, archive_dir, staging)
+    if not touched:
+        return
+    stored = read_partitions(spark, archive_dir, "job_date", touched, ARCHIVE_SCHEMA).select(*ARCHIVE_COLUMNS)
+    merged = stored.join(new_rows.select("path").distinct(), on="path", how="left_anti").unionByName(new_rows)
+    staged = f"{staging}/merge-{uuid.uuid4().hex}"
+    merged.write.parquet(staged)
     staged_rows = spark.read.schema(ARCHIVE_SCHEMA).parquet(staged).select(*ARCHIVE_COLUMNS)
     filled = {r.job_date for r in staged_rows.select("job_date").distinct().collect()}
-    if filled:
-        write_archive(staged_rows, archive_dir)
+    write_archive(staged_rows, archive_dir)
     for date in set(touched) - filled:
         _empty_date(spark, archive_dir, date)
-    return read_archive(spark, archive_dir)
 
 
-def _on_dates(archive: DataFrame, dates: list[dt.date | None]) -> DataFrame:
-    """The rows of some dates (None: the null date); no other date is read."""
-    known = [d for d in dates if d is not None]
-    kept = F.col("job_date").isin(known) if known else F.lit(False)
-    return archive.where(kept | F.col("job_date").isNull() if None in dates else kept)
+def publish_jobs(spark: SparkSession, batch: DataFrame, archive_dir: str, staging_root: str) -> DataFrame:
+    """:func:`replace_jobs`, then the whole archive as stored afterwards."""
+    replace_jobs(spark, batch, archive_dir, staging_root)
+    return read_archive(spark, archive_dir)
 
 
 def _empty_date(spark: SparkSession, archive_dir: str, date: dt.date | None) -> None:
@@ -126,4 +167,5 @@ def _empty_date(spark: SparkSession, archive_dir: str, date: dt.date | None) ->
 def initialise_archive(spark: SparkSession, rows: DataFrame, archive_dir: str) -> DataFrame:
     """Create an archive at ``archive_dir`` from existing archive rows."""
     _date_partitioned(rows.select(*ARCHIVE_COLUMNS), dynamic=False).parquet(archive_dir)
+    _write_path_dates(_path_dates(read_archive(spark, archive_dir)), archive_dir)
     return read_archive(spark, archive_dir)

@@ -8,10 +8,15 @@ straight from a file system through Spark's ``binaryFile`` source.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from fleetgauge.functions.paths import base_name, is_listed
+from fleetgauge.schema import JOB_FILES_SCHEMA
 
 
 def _root_prefix(root: str) -> str:
@@ -48,16 +53,17 @@ def list_capture_folder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_capture_folder(spark: SparkSession, root: str) -> DataFrame:
+def read_capture_folder(spark: SparkSession, root: str, *folders: str) -> DataFrame:
     """Read every file under ``root`` into ``path, mtime, size_bytes, body``.
 
-    Bodies are decoded as UTF-8.  Use :func:`list_capture_folder` when only the
-    listing is needed.
+    With ``folders`` (paths below ``root``), only those are listed.  Bodies are
+    decoded as UTF-8.  Use :func:`list_capture_folder` when only the listing is
+    needed.
     """
     raw = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .load(root)
+        .load([f"{root.rstrip('/')}/{folder}" for folder in folders] or root)
     )
     return raw.select(
         _relative(F.col("path"), root).alias("path"),
@@ -67,6 +73,22 @@ def read_capture_folder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_vm_captures(spark: SparkSession, root: str, vms: list[str]) -> DataFrame:
+    """The capture files of some VMs, in the shape of :func:`read_capture_folder`.
+
+    A VM's files lie in the folder of its name, so no other folder is listed.
+    VMs without a folder have no files.
+    """
+    found = [spark.createDataFrame([], JOB_FILES_SCHEMA)]
+    for vm in vms:
+        try:
+            found.append(read_capture_folder(spark, root, re.sub(r"([\\{}\[\]*?])", r"\\\1", vm)))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return reduce(DataFrame.unionByName, found)
+
+
 def listed_files(job_files: DataFrame) -> DataFrame:
     """The files that count as job captures, with their base names.
 

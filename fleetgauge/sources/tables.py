@@ -6,7 +6,11 @@ Reads are lazy, so projections and filters of later steps reach the scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 TABLES = ("probes", "polls", "job_files", "archive_samples", "completions", "requests")
 
@@ -36,3 +40,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     spread for parsing (see :func:`spread`)."""
     df = spark.read.parquet(table_path(folder, name))
     return spread(df) if name in TEXT_TABLES else df
+
+
+def read_if_stored(spark: SparkSession, table: str, schema: T.StructType | str, *paths: str) -> DataFrame:
+    """The Parquet table at ``table``, or only its parts at ``paths``; no rows
+    while nothing is stored there."""
+    try:
+        return spark.read.schema(schema).option("basePath", table).parquet(*(paths or [table]))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_partitions(spark: SparkSession, table: str, column: str, values: Iterable, schema: T.StructType | str) -> DataFrame:
+    """The rows of ``table`` whose partition ``column`` has one of ``values``.
+
+    Only those partitions' folders are listed, so the cost does not grow with
+    the table.  Values that are not stored give no rows."""
+    names = ["__HIVE_DEFAULT_PARTITION__" if v is None else str(v) for v in values]
+    if not names:
+        return spark.createDataFrame([], schema)
+    folders = ",".join(f"/{column}={name}" for name in sorted(names))
+    return read_if_stored(spark, table.rstrip("/"), schema, f"{table.rstrip('/')}{{{folders}}}")

@@ -139,6 +139,22 @@ def test_publishing_leaves_other_dates_as_they_are(spark, tmp_path):
     assert sorted(os.listdir(f"{archive_dir}/job_date=2025-06-01")) == untouched
 
 
+def test_publishing_reads_only_the_dates_of_its_jobs(spark, tmp_path):
+    archive_dir, staging = fresh(tmp_path, "archive"), fresh(tmp_path, "staging")
+    A.initialise_archive(spark, A.with_job_date(samples_from_files(two_jobs(spark))), archive_dir)
+    # A date that cannot be read, made for the test, does not hinder jobs of other dates.
+    with open(f"{archive_dir}/job_date=2025-06-01/part-broken.parquet", "w") as broken:
+        broken.write("not a table")
+    untimed = HEADER + "\nno time,1,1,98,0,500,500,500,15.5,1,1,12.5,3\n"
+    for body in (untimed, untimed, two_jobs(spark).where("path like 'vm-b%'").first().body):
+        A.replace_jobs(spark, samples_from_files(job_files(spark, [("vm-b/monitoring-20250602_080000.csv", body)])), archive_dir, staging)
+    dates = {d: len([f for f in os.listdir(f"{archive_dir}/{d}") if f.endswith(".parquet")]) for d in os.listdir(archive_dir) if "=" in d}
+    assert set(dates) == {"job_date=2025-06-01", "job_date=2025-06-02", "job_date=__HIVE_DEFAULT_PARTITION__"}
+    rows = spark.read.parquet(f"{archive_dir}/job_date=2025-06-02")
+    assert rows.count() == 3
+    assert spark.read.parquet(f"{archive_dir}/job_date=__HIVE_DEFAULT_PARTITION__").count() == 0
+
+
 def test_csv_writes_very_large_memory(spark, tmp_path):
     body = HEADER + "\n2025-06-01 10:00:00,1,1,98,-0.2,1e30,5.5,1,1,1,1,0,0\n"
     out = fresh(tmp_path, "csv")

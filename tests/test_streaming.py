@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from builders import HEADER, SWAP, iostat, job_files, polls, probes, ts, vm_stat
+from builders import HEADER, SWAP, iostat, ts, vm_stat
 from fleetgauge.operators import diagnostics as D
 from fleetgauge.operators import probes as Pr
 from fleetgauge.operators import sessions as S
 from fleetgauge.schema import COMPLETIONS_SCHEMA, POLLS_SCHEMA, PROBES_SCHEMA
 from fleetgauge.sinks.archive import read_archive
+from fleetgauge.sources.files import read_vm_captures
 from fleetgauge.streaming import jobs as J
 from fleetgauge.streaming.sources import latest_version, write_version
 from fleetgauge.streaming.timeline import saturation_processor
@@ -237,18 +238,24 @@ def test_stream_stall_alerts_equal_batch(spark, tmp_path, poll_rows, probe_rows)
 
 def test_a_file_that_arrives_after_the_start_is_published(spark, tmp_path):
     folders = {name: str(tmp_path / name) for name in ("completions", "files", "archive", "staging", "checkpoint")}
+    listed = []
 
     def file_arrives(vm):
-        body = HEADER + "\n2026-01-05 00:00:00,1,1,98,0,1,1,1,1,1,1,0,0\n"
-        job_files(spark, [(f"{vm}/monitoring-20260105_000000.csv", body)]).write.mode("append").parquet(folders["files"])
+        folder = tmp_path / "files" / vm
+        folder.mkdir(parents=True)
+        (folder / "monitoring-20260105_000000.csv").write_text(HEADER + "\n2026-01-05 00:00:00,1,1,98,0,1,1,1,1,1,1,0,0\n")
 
-    def job_ends(vm):
-        spark.createDataFrame([(vm, T0)], COMPLETIONS_SCHEMA).write.mode("append").parquet(folders["completions"])
+    def job_ends(*vms):
+        spark.createDataFrame([(vm, T0) for vm in vms], COMPLETIONS_SCHEMA).write.mode("append").parquet(folders["completions"])
 
-    file_arrives("vm-a")
-    job_ends("vm-a")
+    def files_of(vms):
+        listed.append(sorted(vms))
+        return read_vm_captures(spark, folders["files"], vms)
+
+    file_arrives("vm-a{1}")
+    job_ends("vm-a{1}", "vm-without-files")
     query = J.start_stream_publish_completed(
-        spark, folders["completions"], lambda: spark.read.parquet(folders["files"]), folders["archive"], folders["staging"], folders["checkpoint"]
+        spark, folders["completions"], files_of, folders["archive"], folders["staging"], folders["checkpoint"]
     )
     try:
         query.processAllAvailable()
@@ -257,7 +264,8 @@ def test_a_file_that_arrives_after_the_start_is_published(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert sorted(r.vm_name for r in read_archive(spark, folders["archive"]).collect()) == ["vm-a", "vm-b"]
+    assert sorted(r.vm_name for r in read_archive(spark, folders["archive"]).collect()) == ["vm-a{1}", "vm-b"]
+    assert listed == [["vm-a{1}", "vm-without-files"], ["vm-b"]]
 
 
 def test_a_version_without_rows_is_the_latest(spark, tmp_path):
