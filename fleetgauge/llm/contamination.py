@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from fleetgauge.llm.graph import keep_texts
+from fleetgauge.llm.graph import keep_texts, stage
 
 _MARKS = string.punctuation.encode()
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -124,10 +124,16 @@ def _matches(items: _Items, text: str | None, least: float) -> Iterator[tuple[in
     fresh = np.r_[True, (item[1:] != item[:-1]) | (begin[1:] - begin[:-1] > size[1:])]
     for rows in np.split(np.arange(len(item)), np.flatnonzero(fresh)[1:]):
         which, room = item[rows[0]], size[rows[0]] // 2 + 2
-        start = max(0, begin[rows[0]] - room)
-        score, first, last = align(items.words[which], numbers[start : begin[rows[-1]] + size[rows[0]] + room])
-        if score >= least:
-            yield which, score, int(start + first), int(start + last)
+        stretches = [(max(0, begin[rows[0]] - room), min(len(numbers), begin[rows[-1]] + size[rows[0]] + room))]
+        while stretches:
+            start, end = stretches.pop()
+            if end - start < least * size[rows[0]]:
+                continue  # too few words to reach the least score
+            score, first, last = align(items.words[which], numbers[start:end])
+            if score >= least:
+                yield which, score, int(start + first), int(start + last)
+                # Further copies may stand before and after this one.
+                stretches += [(start, start + first), (start + last + 1, end)]
 
 
 def _seeded(
@@ -156,6 +162,7 @@ def _seeded(
         counts = np.zeros(len(items.codes), dtype=np.int64)
         for r in texts.mapInArrow(count, "row bigint, met bigint").groupBy("row").agg(F.sum("met").alias("met")).collect():
             counts[r.row] = r.met
+        shared.destroy()
         # Equal n-grams are counted on their first row.
         items.keep_rare(counts[np.searchsorted(items.codes, items.codes)], run)
         yield spark.sparkContext.broadcast(items)
@@ -191,7 +198,9 @@ def find_copies(
                 columns += [pa.array(c, t) for c, t in zip(rest, (pa.float64(), pa.int64(), pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "score", "first_word", "last_word"])
 
-        found.append(texts.mapInArrow(search, schema))
+        # One block of the benchmark is held at a time.
+        found.append(stage(texts.mapInArrow(search, schema), "benchmark-copies"))
+        seeds.destroy()
     return reduce(DataFrame.union, found)
 
 
@@ -201,9 +210,15 @@ def without_copies(
     """The rows of ``docs`` whose text copies no item, in all their columns.
 
     Settings are those of :func:`find_copies`.  Each row is judged by its own
-    text where it is read, so ids may repeat or be null and no text is moved.
+    text where it is read, so ids may repeat or be null and no text is shuffled.
+    Between two blocks of a large benchmark the rows are written once, so that
+    tasks hold one block.
     """
-    kept = docs
+    kept, last = docs, None
     for seeds in _seeded(docs.select(F.col("text").cast("string")), benchmark, gram, run, block_words):
+        if last is not None:
+            kept = stage(kept, "benchmark-kept")
+            last.destroy()
+        last = seeds
         kept = keep_texts(kept, lambda seeds=seeds: lambda text: next(_matches(seeds.value, text, least), None) is None)
     return kept

@@ -172,10 +172,32 @@ def _verify(threshold: float):
     return each
 
 
+def _links(distinct: DataFrame, index: MultiIndex, threshold: float) -> DataFrame:
+    """``a, links, b``: what each pair of tiles adds to the links of ``a``, and a
+    vector ``b`` it is connected with; all vectors are of one length."""
+    # Cells with many vectors are cut into tiles; a visitor goes to each.
+    visits = distinct.select("node", "copies", "unit").mapInArrow(
+        _visits(index), "cell bigint, own boolean, node bigint, copies bigint, unit binary"
+    )
+    visits = stage(visits, "vector-visits")
+    tiles = visits.where("own").groupBy(F.col("cell").alias("at")).agg(F.ceil(F.count("*") / _TILE).cast("int").alias("tiles"))
+    visits = visits.join(tiles, F.col("cell") == F.col("at"))
+    row = ["own", "node", "copies", "unit"]
+    home = visits.where("own").select("cell", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int").alias("part"), F.lit(False).alias("guest"), *row)
+    guests = visits.select("cell", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("part"), F.lit(True).alias("guest"), *row)
+    met = (
+        home.union(guests)
+        .repartition("cell", "part")
+        .sortWithinPartitions("cell", "part", "guest")
+        .mapInArrow(_verify(threshold), "a bigint, links bigint, b bigint")
+    )
+    return stage(met, "vector-links")
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.95,
-    centres: int = 32,
+    cell_rows: int = 50,
     recall: float = 0.99,
     sample_rows: int = 16_384,
 ) -> DataFrame:
@@ -185,41 +207,26 @@ def near_duplicate_vectors(
     directly), ``component_id`` (the smallest id reachable) and ``kept`` (true
     for that one).  Every link is verified; at least ``recall`` of the hardest
     ones is expected to be found.  The codebooks are fitted on a bounded
-    sample of ``sample_rows`` vectors; all vectors are indexed.
+    sample of ``sample_rows`` vectors; all vectors are indexed.  The number of
+    centres grows with the root of the number of vectors, so that a cell holds
+    about ``cell_rows`` of them, up to a quarter of the sample.
 
     Equal vectors are compared once and counted as often as they occur.  Null,
     empty and zero vectors and those with null or non-finite parts link with
-    nothing, nor do vectors of another length than most.  Rows that share an
-    id are one node; rows without an id link with nothing.
+    nothing.  Vectors of different lengths are indexed apart.  Rows that share
+    an id are one node; rows without an id link with nothing.
     """
     rows = stage(_unit_vectors(vectors), "vector-units")
     sized = rows.where("unit is not null and vec_id is not null")
-    width = sized.groupBy(F.length("unit").alias("bytes")).count().orderBy(F.desc("count"), "bytes").first()
-    if width is None:
-        return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    sized = sized.where(F.length("unit") == width.bytes)
     distinct = sized.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("unit").alias("unit"))
     distinct = stage(distinct, "vector-distinct")
-    sample = distinct.select("unit").orderBy(F.xxhash64("digest")).limit(sample_rows).collect()
-    index = fit_index(np.array([np.frombuffer(r.unit) for r in sample]), threshold, centres, recall)
-
-    # Cells with many vectors are cut into tiles; a visitor goes to each.
-    visits = distinct.select("node", "copies", "unit").mapInArrow(
-        _visits(index), "cell bigint, own boolean, node bigint, copies bigint, unit binary"
-    )
-    visits = stage(visits, "vector-visits")
-    tiles = visits.where("own").groupBy(F.col("cell").alias("at")).agg(F.ceil(F.count("*") / _TILE).cast("int").alias("tiles"))
-    visits = visits.join(F.broadcast(tiles), F.col("cell") == F.col("at"))  # one row per cell of the grid at most
-    row = ["own", "node", "copies", "unit"]
-    home = visits.where("own").select("cell", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int").alias("part"), F.lit(False).alias("guest"), *row)
-    guests = visits.select("cell", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("part"), F.lit(True).alias("guest"), *row)
-    met = (
-        home.union(guests)
-        .repartition("cell", "part")
-        .sortWithinPartitions("cell", "part", "guest")
-        .mapInArrow(_verify(threshold), "a bigint, links bigint, b bigint")
-    )
-    met = stage(met, "vector-links")
+    met = distinct.select(F.col("node").alias("a"), F.col("copies").alias("links"), F.col("node").alias("b")).limit(0)
+    for width in distinct.groupBy(F.length("unit").alias("bytes")).count().orderBy("bytes").collect():
+        own = distinct.where(F.length("unit") == width.bytes)
+        sample = own.select("unit").orderBy(F.xxhash64("digest")).limit(sample_rows).collect()
+        centres = max(1, min(round((width["count"] / cell_rows) ** 0.5), sample_rows // 4))
+        index = fit_index(np.array([np.frombuffer(r.unit) for r in sample]), threshold, centres, recall)
+        met = met.union(_links(own, index, threshold))
     links = met.groupBy(F.col("a").alias("linked")).agg(F.sum("links").alias("links"))
     groups = components(met.select("a", "b"))
 

@@ -45,6 +45,27 @@ def test_links_and_groups_equal_all_pairs(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(i, [1.0, 0.1 * i, 0.0, 2.0], 0) for i in range(10)] + [(20, [1.0, 2.0], 0), (21, [2.0, 4.0], 0), (22, [1.0], 0), (23, [5.0], 0), (24, [-1.0], 0)]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [found[i] for i in range(20, 25)] == [(1, 20), (1, 20), (1, 22), (1, 22), (0, 24)]
+
+
+@pytest.mark.parametrize("count", [2_000, 12_000])
+def test_planted_neighbours_are_found_at_every_size(spark, count):
+    """Made-up neighbours at a cosine just above the limit, among vectors without any."""
+    draw = np.random.default_rng(count)
+    vectors = draw.normal(size=(count, 32))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    away = draw.normal(size=(500, 32))
+    away -= (away * vectors[:500]).sum(1)[:, None] * vectors[:500]
+    away /= np.linalg.norm(away, axis=1)[:, None]
+    near = 0.952 * vectors[:500] + np.sqrt(1 - 0.952**2) * away
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.vstack([vectors, near]))]
+    found = {r.vec_id: r.component_id for r in near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert sum(found[count + i] == i for i in range(500)) >= 450
+
+
 def test_cells_are_visited_from_the_nearest_on():
     draw = np.random.default_rng(9)
     index = MultiIndex(draw.normal(size=(6, 4)), draw.normal(size=(5, 4)), 3.0)
