@@ -110,12 +110,10 @@ def load_saturation(samples: DataFrame, cores: int = DEFAULT_CORES) -> DataFrame
     saturated row whose predecessor is not saturated; every saturated row is
     attributed to the latest run start at or before it.
     """
-    hot = samples.select("path", "seq", "load1", (F.col("load1") >= cores).alias("sat"))
-    paired = M.with_previous_sample(hot, ["sat"])
-    starts = paired.withColumn(
-        "run_start",
-        F.when(F.col("sat") & ~F.coalesce(F.col("prev_sat"), F.lit(False)), F.col("seq")),
-    )
+    paired = M.with_previous_sample(samples, ["load1"])
+    before = F.coalesce(F.col("prev_load1") >= cores, F.lit(False))
+    starts = paired.select("path", "seq", "load1", (F.col("load1") >= cores).alias("sat"), before.alias("before"))
+    starts = starts.withColumn("run_start", F.when(F.col("sat") & ~F.col("before"), F.col("seq")))
     attributed = carry_forward(
         starts, ["path"], ["seq"], position_bucket("seq"), "run_start", "start_seq"
     ).where("sat")
@@ -163,7 +161,7 @@ def cpu_layout_audit(samples: DataFrame) -> DataFrame:
 def sample_gap_report(samples: DataFrame, limit_s: int = 15) -> DataFrame:
     """Per job, collector stalls: gaps longer than ``limit_s`` between
     consecutive samples, the largest gap, and clock steps backwards."""
-    paired = M.with_previous_sample(samples.select("path", "seq", "ts"), ["ts"])
+    paired = M.with_previous_sample(samples, ["ts"])
     gap = seconds_between(F.col("prev_ts"), F.col("ts"))
     return paired.groupBy("path").agg(
         F.count_if(gap > limit_s).cast("bigint").alias("n_gaps"),

@@ -112,9 +112,12 @@ def job_first_sample(samples: DataFrame) -> DataFrame:
 
 
 def with_elapsed(samples: DataFrame) -> DataFrame:
-    """Samples plus ``elapsed_s`` (seconds since the seq-0 row) and ``elapsed_label``."""
-    first = first_rows(samples).select("path", "first_ts")
-    joined = samples.join(first, on="path", how="left")
+    """Samples plus ``elapsed_s`` (seconds since the seq-0 row) and ``elapsed_label``.
+
+    Samples that were read with their job's ``first_ts`` need no join."""
+    joined = samples
+    if "first_ts" not in samples.columns:
+        joined = samples.join(first_rows(samples).select("path", "first_ts"), on="path", how="left")
     elapsed = seconds_between(F.col("first_ts"), F.col("ts"))
     return joined.withColumn("elapsed_s", elapsed).withColumn(
         "elapsed_label", elapsed_label(F.col("elapsed_s"))
@@ -129,7 +132,10 @@ def elapsed_time(samples: DataFrame) -> DataFrame:
 def with_previous_sample(samples: DataFrame, columns: list[str]) -> DataFrame:
     """Samples plus ``prev_<c>`` from the row at ``seq - 1`` of the same job
     (null on seq 0).  An equi-join on ``(path, seq)``, so it partitions by both
-    keys and a long job is spread over many tasks."""
+    keys and a long job is spread over many tasks.  Samples that were read with
+    those columns already are returned as they are."""
+    if {f"prev_{c}" for c in columns} <= set(samples.columns):
+        return samples
     prev = samples.select(
         "path",
         (F.col("seq") + 1).alias("seq"),

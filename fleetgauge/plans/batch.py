@@ -54,6 +54,12 @@ def samples(spark: SparkSession, folder: str) -> DataFrame:
     return samples_from_files(_t(spark, folder, "job_files"))
 
 
+def samples_in_context(spark: SparkSession, folder: str, *previous: str) -> DataFrame:
+    """:func:`samples` with the first timestamp of their job, and ``previous``
+    columns of the sample before, all taken from the file they stand in."""
+    return samples_from_files(_t(spark, folder, "job_files"), previous, first=True)
+
+
 def samples_once(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`samples`, parsed once and staged for plans that read them twice."""
     return staged(spark, samples(spark, folder), "samples")
@@ -152,7 +158,7 @@ def job_first_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def elapsed_time(spark: SparkSession, folder: str) -> DataFrame:
-    return M.elapsed_time(samples_once(spark, folder))
+    return M.elapsed_time(samples_in_context(spark, folder))
 
 
 def job_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +170,7 @@ def job_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chart_series(spark: SparkSession, folder: str) -> DataFrame:
-    return Doc.chart_series(samples_once(spark, folder))
+    return Doc.chart_series(samples_in_context(spark, folder))
 
 
 def memory_stack(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,15 +189,15 @@ def cpu_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def memory_pressure(spark: SparkSession, folder: str) -> DataFrame:
-    return D.memory_pressure(samples_once(spark, folder))
+    return D.memory_pressure(samples_in_context(spark, folder, "memory_used_mb", "memory_free_mb"))
 
 
 def load_saturation(spark: SparkSession, folder: str) -> DataFrame:
-    return D.load_saturation(samples_once(spark, folder))
+    return D.load_saturation(staged(spark, samples_in_context(spark, folder, "load1").select("path", "seq", "load1", "prev_load1"), "loads"))
 
 
 def swap_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return D.swap_activity(samples_once(spark, folder))
+    return D.swap_activity(samples_in_context(spark, folder))
 
 
 def cpu_layout_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,7 +205,7 @@ def cpu_layout_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_gap_report(spark: SparkSession, folder: str) -> DataFrame:
-    return D.sample_gap_report(samples_once(spark, folder))
+    return D.sample_gap_report(samples_in_context(spark, folder, "timestamp"))
 
 
 def job_start_mismatch(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,7 +228,7 @@ def top_memory_jobs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def memory_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return D.memory_growth(samples(spark, folder))
+    return D.memory_growth(samples_in_context(spark, folder))
 
 
 def job_phase_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,8 @@ split across tasks, and parsing needs no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,15 @@ def _csv_fields(line: Column) -> Column:
     return F.transform(F.split(line, ","), _unquote)
 
 
+def _position(column: str) -> Column:
+    """The 0-based place of a column in the file's header, negative without it."""
+    return (F.array_position(F.col("header"), F.lit(column)) - 1).cast("int")
+
+
+def _cell(fields: Column, position: Column) -> Column:
+    return F.when(position >= 0, _unquote(F.get(fields, position)))
+
+
 def parse_files(job_files: DataFrame) -> DataFrame:
     """One row per file with what parsing needs and what validation reports.
 
@@ -54,28 +65,39 @@ def parse_files(job_files: DataFrame) -> DataFrame:
     )
 
 
-def scan_samples(job_files: DataFrame) -> DataFrame:
+def scan_samples(job_files: DataFrame, previous: Sequence[str] = (), first: bool = False) -> DataFrame:
     """Raw string rows of every listed capture file, bound by header name.
 
+    A file's lines are still together here, so a row can take along what would
+    otherwise need a join of all samples with themselves: ``prev_<c>`` of the line
+    before for each column of ``previous``, and with ``first`` the first line's
+    timestamp as ``first_timestamp``.
+
     Returns ``path, seq, vm_name`` and the 13 CSV columns as strings.  A column
     missing from the header, or a line too short to reach it, reads as null;
     extra columns are ignored.  Files with an odd quote count on any line, and
     header-only files, give no rows.
     """
+
+    def with_line_before(line: Column, i: Column) -> Column:
+        return F.struct(line.alias("own"), F.get("data_lines", i - 1).alias("before"))
+
     parsed = parse_files(job_files).where(F.col("listed") & ~F.col("bad_quote"))
     positions = parsed.select(
         "path",
-        *[
-            (F.array_position(F.col("header"), F.lit(c)) - 1).cast("int").alias(f"_p_{c}")
-            for c in CSV_COLUMNS
-        ],
-        F.posexplode("data_lines").alias("seq", "line"),
+        *[_position(c).alias(f"_p_{c}") for c in CSV_COLUMNS],
+        *([_cell(F.split(F.get("data_lines", 0), ","), _position("timestamp")).alias("first_timestamp")] if first else []),
+        F.posexplode(F.transform("data_lines", with_line_before) if previous else F.col("data_lines")).alias("seq", "line"),
     )
+    extra = ["first_timestamp"] if first else []
+    line = F.col("line.own") if previous else F.col("line")
     cells = positions.select(
         "path",
         F.col("seq").cast("bigint").alias("seq"),
         vm_from_path(F.col("path")).alias("vm_name"),
-        F.split(F.col("line"), ",").alias("_fields"),
+        F.split(line, ",").alias("_fields"),
+        *([F.split("line.before", ",").alias("_before")] if previous else []),
+        *extra,
         *[f"_p_{c}" for c in CSV_COLUMNS],
     )
     # Only the 13 selected fields are unquoted, not every field of the line.
@@ -83,12 +105,9 @@ def scan_samples(job_files: DataFrame) -> DataFrame:
         "path",
         "seq",
         "vm_name",
-        *[
-            F.when(
-                F.col(f"_p_{c}") >= 0, _unquote(F.get(F.col("_fields"), F.col(f"_p_{c}")))
-            ).alias(c)
-            for c in CSV_COLUMNS
-        ],
+        *[_cell(F.col("_fields"), F.col(f"_p_{c}")).alias(c) for c in CSV_COLUMNS],
+        *[_cell(F.col("_before"), F.col(f"_p_{c}")).alias(f"prev_{c}") for c in previous],
+        *extra,
     )
 
 
@@ -109,8 +128,18 @@ def coerce_samples(raw: DataFrame) -> DataFrame:
 
     Missing or junk gauges become 0.0 (see
     :func:`fleetgauge.functions.numbers.lenient_number`); ``timestamp`` is
-    kept as read and ``ts`` is null when it is not a valid time.
+    kept as read and ``ts`` is null when it is not a valid time.  Columns taken
+    along from the first line and the one before are typed alike; those of the
+    line before are null on a file's first row.
     """
+    extra = []
+    for name in raw.columns:
+        if name == "first_timestamp":
+            extra += [F.col(name), parse_timestamp(F.col(name)).alias("first_ts")]
+        elif name == "prev_timestamp":
+            extra.append(parse_timestamp(F.col(name)).alias("prev_ts"))
+        elif name.startswith("prev_"):
+            extra.append(F.when(F.col("seq") > 0, lenient_number(F.col(name))).alias(name))
     return raw.select(
         "path",
         "seq",
@@ -118,12 +147,14 @@ def coerce_samples(raw: DataFrame) -> DataFrame:
         "timestamp",
         parse_timestamp(F.col("timestamp")).alias("ts"),
         *[lenient_number(F.col(g)).alias(g) for g in GAUGES],
+        *extra,
     )
 
 
-def samples_from_files(job_files: DataFrame) -> DataFrame:
-    """Typed samples of every listed capture file (scan, then coerce)."""
-    return coerce_samples(scan_samples(job_files))
+def samples_from_files(job_files: DataFrame, previous: Sequence[str] = (), first: bool = False) -> DataFrame:
+    """Typed samples of every listed capture file (scan, then coerce), with what
+    :func:`scan_samples` can take along from other lines of the file."""
+    return coerce_samples(scan_samples(job_files, previous, first))
 
 
 def sample_counts(job_files: DataFrame) -> DataFrame:
