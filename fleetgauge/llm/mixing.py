@@ -100,11 +100,11 @@ def mix(docs: DataFrame, **settings) -> DataFrame:
 
     Input columns with those two names are replaced.  A document that the
     budget cuts keeps its first words, joined by spaces.  Settings are those
-    of :func:`mixture`.  Rows with repeated ids are told apart by source and
-    size; documents without words are left out.
+    of :func:`mixture`.  Rows with repeated ids are told apart by source, size
+    and a hash of their text; documents without words are left out.
     """
     same = ["doc_id", "source", "size"]
-    nth = F.row_number().over(Window.partitionBy(*same).orderBy(F.lit(0)))
+    nth = F.row_number().over(Window.partitionBy(*same).orderBy(F.xxhash64("row.text")))
     rows = docs.select("doc_id", "source", word_count().alias("size"), F.struct("*").alias("row")).where("size > 0").withColumn("nth", nth)
     nth_taken = F.row_number().over(Window.partitionBy(*same).orderBy(F.desc("taken")))
     takes = mixture(docs, **settings).where("taken > 0").select(F.struct(*same, nth_taken.alias("nth")).alias("take"), "taken")
