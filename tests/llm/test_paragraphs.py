@@ -46,12 +46,11 @@ def test_repeats_go_and_clean_texts_stay(planted):
             assert texts[i] == text
     assert len(found) == len(rows)
     # The passage stays in one document, the first in order: that without an id.
-    middle = " ".join(passage[12:-12])
-    assert [i for i, text in found if middle in (text or "")] == [None]
-    # What surrounds a passage stays.
+    assert [i for i, text in found if " ".join(passage) in (text or "")] == [None]
+    # It goes from all others up to its last word, and what surrounds it stays.
     for i, text, *_ in rows[40:60]:
         before, after = text.split(" ".join(passage))
-        assert texts[i].startswith(before) and texts[i].endswith(after)
+        assert texts[i] == before + after
     # All near copies of the line but the first are gone as a whole.
     assert texts[60] == rows[60][1]
     for i, text, *_ in rows[61:80]:
@@ -68,6 +67,49 @@ def test_passages_name_the_copy_that_stays(planted):
     assert all(r.end_word - r.first_word >= 18 for r in found)
 
 
+def edited(words, kind):
+    """A copy with one word changed, added or missing."""
+    at = DRAW.randrange(8, len(words) - 8)
+    return [*words[:at], *([] if kind == "missing" else ["edited"]), *words[at + (kind != "added") :]]
+
+
+def test_edited_passages_inside_lines_go_with_their_ends(spark):
+    rows, copies = [], {}
+    for i in range(0, 400, 2):
+        passage = prose(60).split()
+        copy = edited(passage, ("changed", "added", "missing")[i % 3])
+        before, after = prose(40), prose(40)
+        rows += [(i, f"{prose(30)} {' '.join(passage)} {prose(30)}", "", ""), (i + 1, f"{before} {' '.join(copy)} {after}", "", "")]
+        copies[i + 1] = (len(copy), f"{before} {after}".split())
+    left = {r.doc_id: r.text.split() for r in without_repeats(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(left[i] == text.split() for i, text, *_ in rows if i % 2 == 0)
+    shares = [1 - (len(left[i]) - len(around)) / size for i, (size, around) in copies.items()]
+    assert sum(shares) / len(shares) >= 0.95
+    assert sum(share >= 0.9 for share in shares) >= 0.95 * len(shares)
+    assert all(set(around) <= set(left[i]) for i, (_, around) in copies.items())
+
+
+def test_passages_equal_a_plain_search(spark):
+    shared = [prose(n).split() for n in range(36, 76)]
+    texts = []
+    for _ in range(120):
+        parts = [prose(DRAW.randrange(5, 60)).split() for _ in range(4)]
+        for part in parts[:3]:
+            part += DRAW.choice(shared)
+        texts.append([w for part in parts for w in part])
+    seen, expected = set(), set()
+    for i, words in enumerate(texts):
+        for at in range(len(words) - 17):
+            run = tuple(words[at : at + 18])
+            if run in seen:
+                expected |= {(i, at + k) for k in range(18)}
+            seen.add(run)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id bigint, text string")
+    found = {(r.doc_id, at) for r in repeated_passages(docs).collect() for at in range(r.first_word, r.end_word)}
+    assert found <= expected
+    assert len(found) >= 0.98 * len(expected)
+
+
 def test_a_document_of_repeats_alone_goes(spark):
     text = prose(200)
     left = without_repeats(spark.createDataFrame([(2, text, "", ""), (1, text, "", "")], SCHEMA)).collect()
