@@ -881,6 +881,34 @@ SELECT {_POOL} AS pool, row_number() OVER (PARTITION BY {_POOL} ORDER BY gb_per_
 FROM fits WHERE gb_per_hour >= 1 AND r2 >= 0.8 AND n_samples >= 12"""
 )
 
+THIN_ARCHIVE_SQL = """
+WITH jobs AS (
+    SELECT path, max(job_date) < (SELECT max(job_date) FROM archive_samples) - 7 AS old,
+           arg_min(coalesce(ts, TIMESTAMP '1900-01-01'), seq) AS start, min(seq) AS first, max(seq) AS last
+    FROM archive_samples GROUP BY path
+), rows AS (
+    SELECT a.*, old, first, last, floor(epoch_us(ts - start) / 3e8) AS block,
+           CASE WHEN NOT (cpu_user = load1 AND cpu_system = load5 AND cpu_idle = load15
+                          AND abs(cpu_user + cpu_system + cpu_idle - 100) > 2) THEN cpu_user END AS cpu
+    FROM archive_samples a JOIN jobs USING (path)
+), ranked AS (
+    SELECT *,
+           row_number() OVER (b ORDER BY load1 DESC NULLS LAST, seq) AS r1,
+           row_number() OVER (b ORDER BY memory_used_mb DESC NULLS LAST, seq) AS r2,
+           row_number() OVER (b ORDER BY swap_used_mb DESC NULLS LAST, seq) AS r3,
+           row_number() OVER (b ORDER BY memory_used_mb + memory_free_mb + memory_cached_mb DESC NULLS LAST, seq) AS r4,
+           row_number() OVER (b ORDER BY cpu DESC NULLS LAST, seq) AS r5,
+           row_number() OVER (b ORDER BY memory_free_mb NULLS LAST, seq) AS r6
+    FROM rows WINDOW b AS (PARTITION BY path, block)
+)
+SELECT path, seq, vm_name, timestamp, ts, cpu_user, cpu_system, cpu_idle, cpu_nice, memory_used_mb, memory_free_mb,
+       memory_cached_mb, load1, load5, load15, swap_used_mb, swap_free_mb, job_date
+FROM ranked
+WHERE NOT coalesce(old, false) OR seq IN (first, last) OR (r1 = 1 AND load1 IS NOT NULL) OR (r2 = 1 AND memory_used_mb IS NOT NULL)
+   OR (r3 = 1 AND swap_used_mb IS NOT NULL) OR (r4 = 1 AND memory_used_mb + memory_free_mb + memory_cached_mb IS NOT NULL)
+   OR (r5 = 1 AND cpu IS NOT NULL) OR (r6 = 1 AND memory_free_mb IS NOT NULL)
+"""
+
 REFERENCE_SQL = {
     "scan_job_files": SCAN_JOB_FILES_SQL,
     "vm_from_path": VM_FROM_PATH_SQL,
@@ -939,4 +967,5 @@ REFERENCE_SQL = {
     "capture_delivery_audit": CAPTURE_DELIVERY_AUDIT_SQL,
     "pool_weekly_trend": POOL_WEEKLY_TREND_SQL,
     "leak_suspects": LEAK_SUSPECTS_SQL,
+    "thin_archive": THIN_ARCHIVE_SQL,
 }

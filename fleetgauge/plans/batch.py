@@ -273,6 +273,12 @@ def leak_suspects(spark: SparkSession, folder: str) -> DataFrame:
     return Cap.leak_suspects(samples(spark, folder))
 
 
+def typical_build_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles per pool and minute of a build, CPU values mended where captures allow."""
+    repaired = H.repair_samples(samples(spark, folder), _t(spark, folder, "probes"))
+    return Cap.typical_build_curve(staged(spark, repaired, "repaired"))
+
+
 def pool_queue_wait(spark: SparkSession, folder: str) -> DataFrame:
     polls = _t(spark, folder, "polls")
     return Cap.pool_queue_wait(S.job_sessions(polls), polls)

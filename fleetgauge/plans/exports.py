@@ -19,7 +19,7 @@ from fleetgauge.operators import probes as Pr
 from fleetgauge.operators import sessions as S
 from fleetgauge.operators.validation import OK, file_validation_report as _validate
 from fleetgauge.plans import batch
-from fleetgauge.schema import SAMPLES_SCHEMA, SAMPLE_COLUMNS
+from fleetgauge.schema import ARCHIVE_COLUMNS, SAMPLES_SCHEMA, SAMPLE_COLUMNS
 from fleetgauge.session import run_dir, use_utc
 from fleetgauge.sinks import archive as A
 from fleetgauge.sinks.catalog_store import refresh_catalog
@@ -277,3 +277,38 @@ def repair_job_captures(spark: SparkSession, folder: str) -> DataFrame:
     return repair_job_captures_to(
         spark, read_table(spark, folder, "job_files"), read_table(spark, folder, "probes"), run_dir(spark, "repair")
     )
+
+
+def refile_orphan_captures_to(spark: SparkSession, job_files: DataFrame, probes: DataFrame, polls: DataFrame, out: str) -> DataFrame:
+    """Find the job of each misnamed capture file (``out/orphans``) and, where that
+    job has no file with samples, write one under its path (``out/csv``) from the
+    orphan that matches it best."""
+    sessions = _staged(spark, S.job_ids(S.job_sessions(polls)), f"{out}/sessions")
+    readings = _staged(spark, Pr.distinct_readings(probes), f"{out}/readings")
+    filed = _staged(spark, samples_from_files(job_files), f"{out}/filed")
+    orphans = _staged(spark, H.orphan_captures(filed, S.assign_readings_to_jobs(readings, sessions), sessions), f"{out}/orphans")
+    best = F.min(F.struct((-F.col("n_matched")).alias("less"), "path"))["path"].alias("path")
+    refiled = orphans.where("job_path is not null and not job_filed").groupBy("job_path").agg(best)
+    moved = filed.join(refiled, "path").withColumn("path", F.col("job_path"))
+    _write_csv(moved.select(*SAMPLE_COLUMNS), f"{out}/csv")
+    return orphans
+
+
+def refile_orphan_captures(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    tables = (read_table(spark, folder, t) for t in ("job_files", "probes", "polls"))
+    return refile_orphan_captures_to(spark, *tables, run_dir(spark, "refile"))
+
+
+def thin_archive_to(spark: SparkSession, archive: DataFrame, out: str, keep_days: int = 7, block_s: int = 300) -> DataFrame:
+    """Write a thinned copy of the archive to ``out``, partitioned by job date, and
+    read it back; the archive itself stays as it is
+    (see :func:`fleetgauge.operators.history.thin_old_jobs`)."""
+    newest = archive.agg(F.max("job_date")).first()[0]
+    A.write_archive(H.thin_old_jobs(archive.select(*ARCHIVE_COLUMNS), newest, keep_days, block_s), out)
+    return A.read_archive(spark, out)
+
+
+def thin_archive(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return thin_archive_to(spark, read_table(spark, folder, "archive_samples"), run_dir(spark, "thin-archive"))

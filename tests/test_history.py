@@ -11,8 +11,9 @@ from builders import HEADER, SWAP, iostat, job_files, polls, probes, ts, vm_stat
 from fleetgauge.operators import history as H
 from fleetgauge.operators import probes as Pr
 from fleetgauge.operators import sessions as S
-from fleetgauge.operators.capacity import leak_suspects, pool_weekly_trend
-from fleetgauge.plans.exports import build_job_history_to, repair_job_captures_to
+from fleetgauge.operators.capacity import leak_suspects, pool_weekly_trend, typical_build_curve
+from fleetgauge.operators.diagnostics import job_summary
+from fleetgauge.plans.exports import build_job_history_to, refile_orphan_captures_to, repair_job_captures_to, thin_archive_to
 from fleetgauge.schema import ARCHIVE_SCHEMA, COMPLETIONS_SCHEMA, GAUGES, SAMPLES_SCHEMA
 from fleetgauge.sinks.csv import read_job_csv_lines
 from fleetgauge.sources.samples import sample_counts, samples_from_files
@@ -155,3 +156,52 @@ def test_counts_equal_parsed_samples(spark):
     files = job_files(spark, [filed(job("a"), 0, 5), (job("b"), HEADER + '\n"1\n'), (job("c"), ""), ("notes.csv", HEADER + "\n1\n")])
     counts = {r.path: r.n for r in sample_counts(files).collect()}
     assert counts == {r.path: r["count"] for r in samples_from_files(files).groupBy("path").count().collect()}
+
+
+def test_orphans_find_the_job_of_their_contents(spark, tmp_path):
+    captures = [capture(vm, s, loads=loads) for vm, loads in (("a", (3.0, 2.0, 1.0)), ("b", (4.0, 2.0, 1.0))) for s in range(1, 20, 3)]
+    sessions = runs("a", "TTTTTF") + runs("b", "TTTTTF")
+    readings = Pr.distinct_readings(probes(spark, captures)).where("vm_name = 'a'").orderBy("ts").collect()
+
+    def copied(path, rows, strangers=0):
+        lines = [",".join([r.timestamp, *(str(r[g]) for g in GAUGES)]) for r in rows]
+        lines += [f"2020-01-01 00:00:0{i}" + ",1" * 12 for i in range(strangers)]
+        return path, "\n".join([HEADER, *lines]) + "\n"
+
+    lost = [f"lost/monitoring-2026010{i}_000000.csv" for i in (1, 2, 3)]
+    files = [copied(lost[0], readings[:3], 1), copied(lost[1], readings[:5]), copied(lost[2], readings[:2], 2), filed(job("b"), 1, 4)]
+    found = refile_orphan_captures_to(spark, job_files(spark, files), probes(spark, captures), polls(spark, sessions), str(tmp_path))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (lost[0], 4, job("a"), 3, False),
+        (lost[1], 5, job("a"), 5, False),
+        (lost[2], 4, None, 0, False),
+    ]
+    lines = read_job_csv_lines(spark, f"{tmp_path}/csv").collect()
+    assert {r.path for r in lines} == {job("a")} and len(lines) == 5
+
+
+def test_thinned_jobs_keep_their_summary(spark, tmp_path):
+    columns = [c for c in job_summary(spark.createDataFrame([], ARCHIVE_SCHEMA)).columns if c != "n_samples"]
+    old, new = T0.date(), T0.date() + dt.timedelta(days=8)
+    rows = [(path, i, "vm", None, at(6 * i), *[float((i * k) % 101) for k in range(3, 15)], day) for path, day in (("old", old), ("new", new)) for i in range(500)]
+    archive = spark.createDataFrame(rows, ARCHIVE_SCHEMA)
+    thin = thin_archive_to(spark, archive, f"{tmp_path}/once")
+    sizes = {r.path: r["count"] for r in thin.groupBy("path").count().collect()}
+    assert sizes["new"] == 500 and 10 < sizes["old"] <= 62
+    before, after = (sorted(map(str, job_summary(t).select(*columns).collect())) for t in (archive, thin))
+    assert before == after
+    assert sorted(map(str, thin_archive_to(spark, thin, f"{tmp_path}/twice").collect())) == sorted(map(str, thin.collect()))
+
+
+def test_a_typical_build_takes_each_job_once_a_minute(spark):
+    def samples(path, loads, start=0, **values):
+        return [(path, i, "p-1", None, None if s is None else at(start + s), *[{"load1": x, **values}.get(g, 0.0) for g in GAUGES]) for i, (s, x) in enumerate(loads)]
+
+    rows = samples("a", [(0, 1.0), (59, 3.0), (60, 9.0), (None, 99.0)], memory_used_mb=1024.0) + samples("b", [(0, 4.0), (-5, 99.0)], 7_777)
+    rows += samples("c", [(0, 6.0)]) + samples("d", [(0, 8.0), (200, 8.0)]) + samples("e", [(0, 10.0), (300, 10.0)], cpu_user=10.0)
+    found = {r.minute: r for r in typical_build_curve(spark.createDataFrame(rows, SAMPLES_SCHEMA)).collect()}
+    assert {m: (r.pool, r.n_jobs, r.load1_p25, r.load1_p50, r.load1_p75) for m, r in found.items()} == {
+        0: ("p", 5, 4.0, 6.0, 8.0), 1: ("p", 1, 9.0, 9.0, 9.0), 3: ("p", 1, 8.0, 8.0, 8.0), 5: ("p", 1, 10.0, 10.0, 10.0),
+    }
+    assert (found[0].used_gb_p75, found[1].used_gb_p25) == (0.0, 1.0)
+    assert (found[3].cpu_user_p50, found[5].cpu_user_p50) == (0.0, None)  # job e files its loads as CPU
