@@ -8,6 +8,7 @@ import random
 import uuid
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +21,7 @@ from fleetgauge.sinks.archive import read_archive
 from fleetgauge.sources.files import read_vm_captures
 from fleetgauge.streaming import jobs as J
 from fleetgauge.streaming.sources import latest_version, write_version
+from fleetgauge.streaming import timeline as TL
 from fleetgauge.streaming.timeline import saturation_processor
 
 T0 = ts("2026-01-05 00:00:00")
@@ -300,6 +302,48 @@ def test_a_long_silence_ends_an_episode_whatever_the_batches():
         assert proc.idle()
 
 
+class CountedState:
+    """A VM's state and timers in memory, counting how often they are asked."""
+
+    def __init__(self):
+        self.value, self.calls = None, 0
+
+    def get(self):
+        self.calls += 1
+        return self.value
+
+    def update(self, value):
+        self.calls, self.value = self.calls + 1, value
+
+    def clear(self):
+        self.calls, self.value = self.calls + 1, None
+
+    def registerTimer(self, at):
+        self.calls += 1
+
+
+def block(polls=(), readings=(), gauges=()):
+    """Made-up polls ``(ts, active, run_id, run_number)`` and readings ``(ts, {gauge: value})``, sorted by time."""
+    rows = [(t, TL.POLL, a, r, n, {}) for t, a, r, n in polls] + [(t, TL.READING, None, None, None, g) for t, g in readings]
+    rows.sort(key=lambda r: r[:2])
+    columns = dict(zip(("at", "kind", "active", "run_id", "run_number"), map(list, list(zip(*rows))[:5])))
+    return Row(**columns, **{g: [r[5].get(g) for r in rows] for g in gauges})
+
+
+def drive(processor, fields, blocks):
+    timeline, state = TL._Timeline(processor, fields), CountedState()
+    timeline.handle = timeline.status = state
+    return list(timeline.handleInputRows(("vm-a",), iter(blocks), None)), state
+
+
+def test_state_is_asked_once_per_vm_however_many_events_are_due():
+    lost_jobs = TL.lost_job_processor(600_000_000)
+    polls = [[(b * TL.BLOCK_US + i * 5_000_000, True, None, None) for i in range(60)] for b in range(40)]
+    blocks = [block(p, gauges=lost_jobs.gauges) for p in polls]
+    calls = {drive(lost_jobs, ["vm_name"], blocks[:n])[1].calls for n in (1, 40)}
+    assert calls == {3}
+
+
 def lost(poll_rows, reading_rows, silence):
     """Lost jobs by looking at every poll and reading of each VM."""
     out = []
