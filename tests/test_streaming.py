@@ -344,6 +344,16 @@ def test_state_is_asked_once_per_vm_however_many_events_are_due():
     assert calls == {3}
 
 
+def test_an_open_job_gives_one_row_however_many_readings():
+    polls = [(1, True, None, None), (90, False, None, None), (100, True, None, None)]
+    readings = [(t, {"load1": float(t)}) for t in range(2, 200)]
+    proc = TL.OpenJobProcessor("vm-a", None)
+    TL._Timeline._apply(proc, block(polls, readings, proc.gauges))
+    assert [(r["start_ts"], r["closed"]) for r in proc.out] == [(1, True)]
+    proc.finish()
+    assert [(r["start_ts"], r["n_readings"], r["load1"]) for r in proc.out[1:]] == [(100, 100, 199.0)]
+
+
 def lost(poll_rows, reading_rows, silence):
     """Lost jobs by looking at every poll and reading of each VM."""
     out = []
