@@ -354,6 +354,14 @@ def test_an_open_job_gives_one_row_however_many_readings():
     assert [(r["start_ts"], r["n_readings"], r["load1"]) for r in proc.out[1:]] == [(100, 100, 199.0)]
 
 
+def test_a_summary_takes_only_the_gauges_it_reports():
+    proc = TL.SummaryProcessor("vm-a", None)
+    readings = [(t, {g: float(t) for g in proc.gauges}) for t in (2, 3)]
+    TL._Timeline._apply(proc, block([(1, True, None, None), (9, False, None, None)], readings, proc.gauges))
+    assert [(r["first_ts"], r["last_ts"], r["n_samples"], r["peak_load1"]) for r in proc.out] == [(2, 3, 2, 3.0)]
+    assert not {"cpu_nice", "swap_free_mb"} & set(proc.gauges)
+
+
 def lost(poll_rows, reading_rows, silence):
     """Lost jobs by looking at every poll and reading of each VM."""
     out = []
