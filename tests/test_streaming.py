@@ -362,6 +362,13 @@ def test_a_summary_takes_only_the_gauges_it_reports():
     assert not {"cpu_nice", "swap_free_mb"} & set(proc.gauges)
 
 
+def test_swap_alerts_take_only_the_swap_gauge():
+    readings = [(2, {"swap_used_mb": 5.0}), (3, {"swap_used_mb": 7.0})]
+    assert TL.SwapAlertProcessor.gauges == ("swap_used_mb",)
+    rows, _ = drive(TL.SwapAlertProcessor, ["ts", "swap_used_mb"], [block([(1, True, None, None)], readings, ("swap_used_mb",))])
+    assert rows == [Row(ts=2, swap_used_mb=5.0)]
+
+
 def lost(poll_rows, reading_rows, silence):
     """Lost jobs by looking at every poll and reading of each VM."""
     out = []
