@@ -369,6 +369,13 @@ def test_swap_alerts_take_only_the_swap_gauge():
     assert rows == [Row(ts=2, swap_used_mb=5.0)]
 
 
+def test_of_several_polls_at_one_time_the_largest_run_names_the_job():
+    polls = [(1, False, None, None), (5, True, None, None), (5, True, "7", "1"), (5, True, "7", "2"), (9, False, None, None)]
+    rows, state = drive(TL.SessionProcessor, ["start_ts", "n_polls", "run_id", "run_number"], [block(polls)])
+    assert rows == [Row(start_ts=5, n_polls=3, run_id="7", run_number="2")]
+    assert state.value is None and state.calls == 1
+
+
 def lost(poll_rows, reading_rows, silence):
     """Lost jobs by looking at every poll and reading of each VM."""
     out = []
