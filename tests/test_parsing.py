@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import time
 import pytest
 from pyspark.sql import functions as F
 
 from builders import HEADER, job_files, ts
 from fleetgauge.functions.numbers import lenient_number
+from fleetgauge.functions.text import field, last_non_blank_line
 from fleetgauge.operators import catalog as C
 from fleetgauge.operators.requests import job_status
 from fleetgauge.operators.validation import file_validation_report
@@ -199,3 +201,13 @@ def test_a_line_of_many_quotes_does_not_harm_other_files(spark):
     files = [("vm-a/monitoring-1.csv", good), ("vm-b/monitoring-2.csv", f"{good}{quoted}\n"), ("vm-c/monitoring-3.csv", f'{good}{quoted},"\n')]
     rows = samples_from_files(job_files(spark, files)).groupBy("vm_name").count().collect()
     assert {r.vm_name: r["count"] for r in rows} == {"vm-a": 1, "vm-b": 2}
+
+
+def test_a_long_run_of_spaces_in_tool_output_takes_linear_time(spark):
+    # Made-up output: two fields that are 400,000 spaces apart.
+    wide = F.concat(F.lit("head\na"), F.repeat(F.lit(" "), F.col("n").cast("int")), F.lit("b \n"))
+    begun = time.monotonic()
+    last = last_non_blank_line(wide)
+    row = spark.range(400_000, 400_001).toDF("n").select(field(last, -1).alias("x"), field(last, -2).alias("y"), field(last, 2).alias("z")).first()
+    assert tuple(row) == ("b", "a", "b")
+    assert time.monotonic() - begun < 20
